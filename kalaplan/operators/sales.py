@@ -92,9 +92,13 @@ def sales_month_to_date(src: DataFrame, snapshot_date) -> DataFrame:
 
 def sales_snapshot(src: DataFrame, snapshot_date) -> DataFrame:
     """The sales snapshot for one date (see module docstring)."""
+    return snapshot_from_rows(kept_sales(src, rolling_window_start(snapshot_date), snapshot_date), snapshot_date)
+
+
+def snapshot_from_rows(rows: DataFrame, snapshot_date) -> DataFrame:
+    """The sales snapshot from kept rows of the window (raw lines or daily sums)."""
     parts = date_parts(snapshot_date)
     m = parts["month_start"]
-    rows = kept_sales(src, rolling_window_start(snapshot_date), snapshot_date)
     monthly = monthly_sales(rows)
     filled = zero_fill_current_month(monthly, m)
     ma = moving_averages(filled)
