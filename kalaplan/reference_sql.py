@@ -1,0 +1,21 @@
+"""Reference SQL (DuckDB dialect) for the jobs whose result plain SQL can state.
+
+Each ``kalaplan/jobs/sql/<name>.sql`` computes what the job ``<name>`` returns
+for its default parameters, over the source tables registered as views under
+their table names. The tests compare the Spark jobs with these statements.
+"""
+
+from __future__ import annotations
+
+import os
+
+SQL_DIR = os.path.join(os.path.dirname(__file__), "jobs", "sql")
+
+
+def statement(name: str) -> str:
+    with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as f:
+        return f.read()
+
+
+def all_queries() -> dict[str, str]:
+    return {n[:-4]: statement(n[:-4]) for n in sorted(os.listdir(SQL_DIR)) if n.endswith(".sql")}
