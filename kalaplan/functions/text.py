@@ -78,6 +78,24 @@ def name_keys(c: Column) -> Column:
     return _normal_form_keys(match_base(c))
 
 
+def _forms(v):
+    if v is None:
+        return None
+    return [unicodedata.normalize(form, v).lower() for form in ("NFC", "NFD", "NFKC", "NFKD")]
+
+
+@F.pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))
+def _normal_form_key_lists(values: pd.Series) -> pd.Series:
+    return pd.Series([None if v is None else [_forms(x) for x in v] for v in values])
+
+
+def name_key_lists(texts: Column) -> Column:
+    """For an array of texts, the array of their four comparison keys (same keys as
+    :func:`name_keys`), computed in one Arrow batch per partition of rows."""
+    base = F.transform(texts, lambda t: F.regexp_replace(F.regexp_replace(clean_text(t), r"\p{Cf}", ""), _WS, ""))
+    return _normal_form_key_lists(base)
+
+
 def key_array(keys: Column) -> Column:
     return F.array(keys["key_nfc"], keys["key_nfd"], keys["key_nfkc"], keys["key_nfkd"])
 

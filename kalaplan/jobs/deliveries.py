@@ -25,7 +25,8 @@ def archive_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_factory_table(spark: SparkSession, root: str) -> DataFrame:
-    return dl.match_factory_table(dl.archive_scan(_t(spark, root, "archive_members")))
+    return dl.match_factory_table(dl.archive_scan(_t(spark, root, "archive_members"))).select(
+        "member_path", "factory", "table_name")
 
 
 def union_delivery_files(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ from kalaplan.operators import grid as gr
 from kalaplan.operators import reports as rp
 from kalaplan.operators import rules as ru
 from kalaplan.plans.inputs import snapshots_for
-from kalaplan.session import materialize, new_work_folder
+from kalaplan.session import materialize, new_work_folder, reuse
 from kalaplan.sources.tables import read_table
 
 TOL = 1e-6
@@ -40,8 +40,8 @@ class PlanningModel:
         self.snapshots = snapshots_for(spark, root, snapshot_date)
         settings = settings if settings is not None else ru.settings_frame(spark)
         pairs, products = al.build_model(self.snapshots, settings)
-        self.pairs = materialize(pairs)
-        self.products = materialize(products)
+        self.pairs = reuse(pairs)
+        self.products = reuse(products)
         self.distributors = gr.distributor_universe(self.pairs)
 
     def exact(self) -> DataFrame:

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from kalaplan.functions.jalali import month6, shift_yyyymm
 from kalaplan.functions.lenient import clean_text, lenient_date, lenient_int, lenient_plain_int
 from kalaplan.functions.numeric import mean_half_up
-from kalaplan.functions.text import (STATUS_RECEIVED, factory_from_filename, key_array,
-                                     keys_overlap, name_keys, rtrim_spaces, title_key)
+from kalaplan.functions.text import (STATUS_RECEIVED, factory_from_filename, keys_overlap,
+                                     name_key_lists, rtrim_spaces, title_key)
 from kalaplan.operators.joins import checked_broadcast
 from kalaplan.schemas import DELIVERY_COLUMNS
 
@@ -52,34 +52,23 @@ def archive_scan(members: DataFrame, pattern: str = r"(?i)\.xlsx$",
 def match_factory_table(workbooks: DataFrame) -> DataFrame:
     """The first table (in workbook order) whose name matches the file's factory.
 
-    Names compare by :func:`name_keys`; a match is equality or containment in
-    either direction. The first match wins, not the best one. Keys are computed
-    once per distinct text, so the pandas step sees only a handful of names."""
-    tables = (workbooks.select("member_path", "factory",
-                               F.posexplode_outer("table_names").alias("pos", "table_name")))
-    texts = (tables.select(F.col("factory").alias("text"))
-             .union(tables.select(F.col("table_name").alias("text")))
-             .where(F.col("text").isNotNull()).distinct()
-             .select("text", key_array(name_keys(F.col("text"))).alias("keys")))
-    texts = F.broadcast(texts)
-    fk = texts.select(F.col("text").alias("factory"), F.col("keys").alias("fkeys"))
-    tk = texts.select(F.col("text").alias("table_name"), F.col("keys").alias("tkeys"))
-    matched = (tables.join(fk, "factory", "left").join(tk, "table_name", "left")
-                     .withColumn("hit", F.col("factory").isNotNull() & F.col("table_name").isNotNull()
-                                 & F.coalesce(keys_overlap(F.col("tkeys"), F.col("fkeys")), F.lit(False))))
-    first = (matched.groupBy("member_path", "factory")
-                    .agg(F.min_by(F.when(F.col("hit"), F.col("table_name")),
-                                  F.when(F.col("hit"), F.col("pos"))).alias("table_name")))
-    return workbooks.select("member_path", "factory").join(first.drop("factory"), "member_path", "left")
+    Names compare by their comparison keys (see :func:`name_key_lists`); a match
+    is equality or containment in either direction. The first match wins, not
+    the best one. Each workbook row is handled on its own with array functions,
+    so the match needs no shuffle and no join."""
+    texts = F.concat(F.array(F.col("factory")), F.coalesce(F.col("table_names"), F.array()))
+    keyed = workbooks.withColumn("_keys", name_key_lists(texts))
+    entries = F.arrays_zip(F.col("table_names").alias("name"), F.slice("_keys", 2, 1_000_000).alias("keys"))
+    fkeys = F.try_element_at(F.col("_keys"), F.lit(1))
+    hits = F.filter(entries, lambda e: keys_overlap(e["keys"], fkeys))
+    first = F.when(F.col("factory").isNotNull(), F.try_element_at(hits, F.lit(1))["name"])
+    return keyed.select("member_path", "file_name", "factory", first.alias("table_name"))
 
 
 def counted_files(members: DataFrame) -> DataFrame:
     """File names of archive workbooks that have a matching factory table."""
-    wb = archive_scan(members)
-    m = match_factory_table(wb)
-    return (wb.join(m.where(F.col("table_name").isNotNull()).select("member_path", "table_name"),
-                    "member_path")
-              .select("file_name", "member_path", "table_name"))
+    m = match_factory_table(archive_scan(members))
+    return m.where(F.col("table_name").isNotNull()).select("file_name", "member_path", "table_name")
 
 
 def union_delivery_files(cells: DataFrame, members: DataFrame) -> DataFrame:
@@ -174,11 +163,11 @@ def received_deliveries(typed: DataFrame) -> DataFrame:
 
 def title_lookup(dim: DataFrame, id_col: str, title_col: str = "title") -> DataFrame:
     """Unambiguous title keys of a dimension: (key, id) where the key names one id only."""
-    return (dim.where(F.col(title_col).isNotNull())
+    return (dim.where(F.col(title_col).isNotNull() & F.col(id_col).isNotNull())
                .select(title_key(F.col(title_col)).alias("name_key"), id_col)
                .groupBy("name_key")
-               .agg(F.countDistinct(id_col).alias("_ids"), F.min(id_col).alias(id_col))
-               .where(F.col("_ids") == 1).drop("_ids"))
+               .agg(F.min(id_col).alias(id_col), F.max(id_col).alias("_max"))
+               .where(F.col(id_col) == F.col("_max")).drop("_max"))
 
 
 def with_resolved_ids(rows: DataFrame, products: DataFrame, distributors: DataFrame) -> DataFrame:

@@ -5,17 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side (rows) shipped to every executor as a broadcast hash table.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest estimated size (bytes) of a side shipped to every executor as a
+# broadcast hash table when hinted explicitly.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df``'s optimized plan (no job is run)."""
+    try:
+        stats = df._jdf.queryExecution().optimizedPlan().stats()
+        return int(str(stats.sizeInBytes()))
+    except Exception:
+        return None
 
-    Larger inputs are returned unmarked, so the planner falls back to a
-    shuffled join instead of building an oversized hash table on every
-    executor. The count is one cheap job over an already-small side
-    (dimensions, lookup keys, scenario lists).
+
+def checked_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Hint ``df`` for broadcast only when its estimated size is at most ``max_bytes``.
+
+    The estimate comes from the optimizer's statistics (file sizes scaled by
+    projections and filters, conservative for aggregates), so checking costs no
+    job. Beyond the bound the frame is returned unhinted: the planner then picks
+    a shuffled join, and adaptive execution can still switch to a broadcast at
+    runtime once the real, materialized size is known to be small.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = estimated_bytes(df)
+    return F.broadcast(df) if size is not None and size <= max_bytes else df

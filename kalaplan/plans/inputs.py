@@ -15,6 +15,7 @@ from kalaplan.operators import deliveries as dl
 from kalaplan.operators.grid import Snapshots
 from kalaplan.operators.sales import sales_snapshot
 from kalaplan.operators.stock import distributor_stock_snapshot, factory_stock_snapshot, target_snapshot
+from kalaplan.session import reuse
 from kalaplan.sources.tables import read_table
 
 
@@ -28,12 +29,17 @@ def delivery_snapshot(cells: DataFrame, members: DataFrame, products: DataFrame,
                         "delivered_qty_ma_6", "has_delivery_last_6m")
 
 
-def snapshots_for(spark: SparkSession, root: str, snapshot_date) -> Snapshots:
-    """All five snapshots for ``snapshot_date`` as lazy DataFrames."""
+def snapshots_for(spark: SparkSession, root: str, snapshot_date, materialized: bool = True) -> Snapshots:
+    """All five snapshots for ``snapshot_date``.
+
+    With ``materialized`` each snapshot is computed once and kept (memory,
+    spilling to disk): they are small aggregates that the grid, the rules and
+    the reports each read several times, so re-running the source scans for
+    every reader would dominate the run."""
     def t(name: str) -> DataFrame:
         return read_table(spark, root, name)
 
-    return Snapshots(
+    snaps = Snapshots(
         factory_stock=factory_stock_snapshot(t("src_factory_stock"), snapshot_date),
         distributor_stock=distributor_stock_snapshot(t("src_distributor_stock"), snapshot_date),
         sales=sales_snapshot(t("src_sales"), snapshot_date),
@@ -41,3 +47,7 @@ def snapshots_for(spark: SparkSession, root: str, snapshot_date) -> Snapshots:
         deliveries=delivery_snapshot(t("delivery_cells"), t("archive_members"), t("dim_product"),
                                      t("dim_distributor"), snapshot_date),
     )
+    if not materialized:
+        return snaps
+    return Snapshots(*(reuse(getattr(snaps, f)) for f in
+                       ("factory_stock", "distributor_stock", "sales", "target", "deliveries")))

@@ -65,13 +65,23 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the files.
+    """Write ``df`` as a Parquet table in the shared folder and continue from it.
 
-    Cuts the lineage so a lost executor re-reads the checkpoint instead of
-    recomputing every upstream stage, and stops one plan from being evaluated
-    several times by the jobs that reuse it."""
+    Cuts the lineage so a lost executor re-reads files instead of recomputing
+    every upstream stage, and stops one plan from being evaluated again by each
+    job that reuses it. One write job, columnar and compressed (unlike an RDD
+    checkpoint, which computes its input a second time to save it)."""
     spark = df.sparkSession
-    shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-    return df.checkpoint(eager=True)
+    path = new_work_folder(spark, "table")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def reuse(df):
+    """Keep ``df`` (memory, spilling to disk) for the several jobs that read it.
+
+    For intermediates reused within one run, such as the planning snapshots and
+    model: cheaper than writing them out, and a lost block is recomputed from
+    its lineage, so the run still survives a lost executor."""
+    from pyspark import StorageLevel
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
