@@ -22,6 +22,16 @@ DELIVERY_COLUMNS = [
     "supply_chain_request_quantity", "factory_name", "description",
 ]
 
+# Persian workbook headers of the 21 delivery columns, in the same order as
+# DELIVERY_COLUMNS.
+DELIVERY_HEADERS = [
+    "کد دارو", "کالا", "نام پخش", "شماره بچ", "تاریخ انقضاء", "تعداد تحویلی", "تعداد تحویلی رند بالا",
+    "تعداد تحویلی رند پایین", "تاریخ درخواست", "تاریخ تحویل", "ماه", "شماره نامه خروج از انبار",
+    "تعداد خروج از انبار", "جزئیات خروج از انبار", "وضعیت رسید", "تاریخ ریلیز",
+    "تعداد روز بین تاریخ تحویلی و ریلیز", "تعداد تحویل روتین", "تعداد درخواست زنجیره تامین", "کارخانه",
+    "توضیحات",
+]
+
 TABLES: dict[str, T.StructType] = {
     "dim_product": _struct(("product_id", L), ("title", S), ("title_en", S)),
     "dim_distributor": _struct(("distributor_id", L), ("title", S)),
