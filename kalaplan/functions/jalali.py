@@ -64,20 +64,18 @@ def add_jalali(df: DataFrame, date_col: str, prefix: str = "jalali_",
     """Add Jalali year, month, day, yyyymm (and the month's first Gregorian day)
     for ``date_col``, computing the shared day number and year only once."""
     n = F.unix_date(F.col(date_col)).cast("long") + F.lit(_EPOCH_OFFSET)
-    out = (df.withColumn("_jn", n)
-             .withColumn("_jy", F.lit(1) + _fdiv(F.col("_jn") * 33 + 3, 12053))
-             .withColumn("_jk", F.col("_jn") - (F.col("_jy") - 1) * 365 - _fdiv(F.col("_jy") * 8 + 21, 33))
-             .withColumn("_jm", F.when(F.col("_jk") < 216, _fdiv(F.col("_jk"), 31))
-                                 .otherwise(_fdiv(F.col("_jk") - 6, 30))))
-    day = (F.when(F.col("_jk") < 216, F.col("_jk") - F.col("_jm") * 31)
-            .otherwise(F.col("_jk") - 6 - F.col("_jm") * 30) + 1)
-    out = (out.withColumn(f"{prefix}year", F.col("_jy").cast("int"))
-              .withColumn(f"{prefix}month", (F.col("_jm") + 1).cast("int"))
-              .withColumn(f"{prefix}day", day.cast("int"))
-              .withColumn(f"{prefix}yyyymm", (F.col("_jy") * 100 + F.col("_jm") + 1).cast("int")))
+    year = F.lit(1) + _fdiv(n * 33 + 3, 12053)
+    out = df.withColumns({"_jn": n, "_jy": year})
+    k = F.col("_jn") - (F.col("_jy") - 1) * 365 - _fdiv(F.col("_jy") * 8 + 21, 33)
+    out = out.withColumn("_jk", k)
+    m0 = F.when(F.col("_jk") < 216, _fdiv(F.col("_jk"), 31)).otherwise(_fdiv(F.col("_jk") - 6, 30))
+    day = (F.when(F.col("_jk") < 216, F.col("_jk") - m0 * 31).otherwise(F.col("_jk") - 6 - m0 * 30) + 1).cast("int")
+    cols = {f"{prefix}year": F.col("_jy").cast("int"), f"{prefix}month": (m0 + 1).cast("int"),
+            f"{prefix}day": day, f"{prefix}yyyymm": (F.col("_jy") * 100 + m0 + 1).cast("int")}
     if month_start:
-        out = out.withColumn(month_start, F.date_sub(F.col(date_col), F.col(f"{prefix}day") - 1))
-    return out.drop("_jn", "_jy", "_jk", "_jm")
+        cols[month_start] = F.date_sub(F.col(date_col), day - 1)
+    out = out.withColumns(cols)
+    return out.drop("_jn", "_jy", "_jk")
 
 
 def with_calendar(df: DataFrame, date_col: str, prefix: str = "jalali_") -> DataFrame:

@@ -137,11 +137,11 @@ def greedy_allocation(model: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFra
     elig = F.col("eligible")
     n = F.sum(F.when(elig, 1).otherwise(0)).over(w)
     dem_total = F.sum(F.when(elig, F.col("coverage_demand")).otherwise(0.0)).over(w)
-    out = (model.withColumn("_n", n).withColumn("_dt", dem_total)
-                .withColumn("_share", F.when(F.col("_dt") > 0, F.try_divide(F.col("coverage_demand"), F.col("_dt")))
-                                       .otherwise(F.try_divide(F.lit(1.0), F.col("_n"))))
-                .withColumn("_need", F.greatest(F.col("target_coverage_ratio") * F.col("remaining") * F.col("_share")
-                                                - F.col("distributor_inventory"), F.lit(0.0))))
+    out = model.withColumns({"_n": n, "_dt": dem_total})
+    out = out.withColumn("_share", F.when(F.col("_dt") > 0, F.try_divide(F.col("coverage_demand"), F.col("_dt")))
+                                    .otherwise(F.try_divide(F.lit(1.0), F.col("_n"))))
+    out = out.withColumn("_need", F.greatest(F.col("target_coverage_ratio") * F.col("remaining") * F.col("_share")
+                                             - F.col("distributor_inventory"), F.lit(0.0)))
     need_total = F.sum(F.when(elig, F.col("_need")).otherwise(0.0)).over(w)
     out = out.withColumn("_nt", need_total)
     x = (F.when(~elig | (F.col("supply") <= 0) | (F.col("_n") == 0), F.lit(0.0))

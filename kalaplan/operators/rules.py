@@ -111,32 +111,31 @@ def rule_columns(pairs: DataFrame) -> DataFrame:
     ma = F.when(F.col("sales_window") == 3, F.col("sales_ma_3")).otherwise(F.col("sales_ma_6"))
     demand = pos(ma - F.col("sales_mtd"))
     remaining = pos(F.col("target_units") - F.col("mtd_total"))
-    return (pairs.withColumn("coverage_demand", demand)
-                 .withColumn("remaining", remaining)
-                 .withColumn("need", F.col("coverage_ratio") * F.col("coverage_demand") - F.col("distributor_inventory"))
-                 .withColumn("target_need", F.col("target_coverage_ratio") * F.col("remaining") - F.col("stock_total"))
-                 .withColumn("upper", F.col("delivery_upper") * F.col("delivery_ma_6"))
-                 .withColumn("lower", F.when((F.col("coverage_demand") > 0) | (F.col("remaining") > 0),
-                                             F.col("delivery_lower") * F.col("delivery_ma_6")).otherwise(F.lit(0.0)))
-                 .withColumn("supply", F.col("factory_supply"))
-                 .withColumn("eligible", F.col("has_delivery_last_6m")))
+    out = pairs.withColumns({"coverage_demand": demand, "remaining": remaining})
+    lower = F.when((F.col("coverage_demand") > 0) | (F.col("remaining") > 0),
+                   F.col("delivery_lower") * F.col("delivery_ma_6")).otherwise(F.lit(0.0))
+    return out.withColumns({
+        "need": F.col("coverage_ratio") * F.col("coverage_demand") - F.col("distributor_inventory"),
+        "target_need": F.col("target_coverage_ratio") * F.col("remaining") - F.col("stock_total"),
+        "upper": F.col("delivery_upper") * F.col("delivery_ma_6"),
+        "lower": lower,
+        "supply": F.col("factory_supply"),
+        "eligible": F.col("has_delivery_last_6m")})
 
 
 def product_rule_columns(products: DataFrame) -> DataFrame:
     """Product-level rule inputs (remaining and G) for products carrying settings."""
     remaining = pos(F.col("target_units") - F.col("mtd_total"))
-    return (products.withColumn("remaining", remaining)
-                    .withColumn("target_need", F.col("target_coverage_ratio") * F.col("remaining")
-                                - F.col("stock_total"))
-                    .withColumn("supply", F.col("factory_supply")))
+    out = products.withColumn("remaining", remaining)
+    return out.withColumns({"target_need": F.col("target_coverage_ratio") * F.col("remaining") - F.col("stock_total"),
+                            "supply": F.col("factory_supply")})
 
 
 def pair_slacks(plan: DataFrame, x: str = "quantity") -> DataFrame:
     """Smallest pair slacks for a plan: demand (A - x)+, smoothing (L - x)+ and (x - U)+."""
     q = F.col(x)
-    return (plan.withColumn("slack_coverage", pos(F.col("need") - q))
-                .withColumn("slack_low", pos(F.col("lower") - q))
-                .withColumn("slack_high", pos(q - F.col("upper"))))
+    return plan.withColumns({"slack_coverage": pos(F.col("need") - q), "slack_low": pos(F.col("lower") - q),
+                             "slack_high": pos(q - F.col("upper"))})
 
 
 def score(plan: DataFrame, products: DataFrame, x: str = "quantity",
