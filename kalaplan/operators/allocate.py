@@ -58,7 +58,7 @@ def build_model(s: Snapshots, settings: DataFrame):
     ``pairs`` holds sparse pairs only; ``products`` every product of the universe."""
     pairs = sparse_pairs(s)
     products = product_inputs(s, pairs)
-    pairs = pairs.join(checked_broadcast(products), "product_id", "left")
+    pairs = pairs.join(checked_broadcast(products, max_rows=2_000_000), "product_id", "left")
     pairs_m = rule_columns(with_settings(pairs, settings))
     products_m = product_rule_columns(with_settings(products, settings))
     return pairs_m, products_m

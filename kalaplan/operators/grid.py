@@ -91,7 +91,7 @@ def distributor_universe(pairs: DataFrame) -> DataFrame:
 
 def with_products(pairs: DataFrame, products: DataFrame) -> DataFrame:
     """Attach product-level inputs to each pair (product list broadcast behind a size check)."""
-    return pairs.join(checked_broadcast(products), "product_id", "left")
+    return pairs.join(checked_broadcast(products, max_rows=2_000_000), "product_id", "left")
 
 
 def dense_grid(pairs: DataFrame, products: DataFrame, defaults: dict | None = None) -> DataFrame:
@@ -100,7 +100,7 @@ def dense_grid(pairs: DataFrame, products: DataFrame, defaults: dict | None = No
     The grid is the Cartesian product of the two id universes, which are
     bounded by the dimension sizes, not by fact volume; the distributor list
     is broadcast behind a size check."""
-    dists = checked_broadcast(distributor_universe(pairs))
+    dists = checked_broadcast(distributor_universe(pairs), max_rows=1_000_000)
     skeleton = products.select("product_id").crossJoin(dists)
     grid = skeleton.join(pairs.drop(*[c for c in products.columns if c != "product_id" and c in pairs.columns]),
                          PAIR, "left")
@@ -119,7 +119,7 @@ def planning_grid(s: Snapshots, sales_window: int = 3) -> DataFrame:
     ma = "sales_ma_3" if sales_window == 3 else "sales_ma_6"
     pairs = pairs.withColumn("coverage_demand", F.greatest(F.col(ma) - F.col("sales_mtd"), F.lit(0.0)))
     grid = dense_grid(pairs, products, {"coverage_demand": 0.0})
-    grid = grid.join(checked_broadcast(products.select("product_id", "target_units", "factory_supply")),
+    grid = grid.join(checked_broadcast(products.select("product_id", "target_units", "factory_supply"), max_rows=2_000_000),
                      "product_id", "left")
     return grid.select("distributor_id", "product_id", "distributor_inventory", "sales_ma_3", "sales_ma_6",
                        "sales_mtd", "coverage_demand", "delivery_ma_6", "has_delivery_last_6m",

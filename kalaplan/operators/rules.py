@@ -102,7 +102,7 @@ def with_settings(pairs: DataFrame, settings: DataFrame) -> DataFrame:
     The settings table has one row per requested scenario; it is broadcast
     behind a size check, so the pairs are never shuffled for this step."""
     valid = settings.where(F.col("valid")).select("scenario", *SETTING_COLUMNS)
-    return pairs.crossJoin(checked_broadcast(valid))
+    return pairs.crossJoin(checked_broadcast(valid, max_rows=10_000))
 
 
 def rule_columns(pairs: DataFrame) -> DataFrame:

@@ -125,29 +125,44 @@ def snapshot_dates_frame(spark, dates: list[dt.date]) -> DataFrame:
 def sales_snapshots(src: DataFrame, dates: list[dt.date], max_span_months: int = 8) -> DataFrame:
     """Sales snapshots for many dates in one job (a backfill).
 
-    Each kept row is first reduced to one row per (pair, day); it is then routed
-    to every snapshot month within ``max_span_months`` after its own Jalali month
-    by an equi-join against the broadcast snapshot list (one row per requested
-    month, so its size is bounded by the request), and finally kept only where
-    it lies inside that snapshot's window. ``max_span_months`` must cover the
-    rolling window (6 Gregorian months plus the current, at most 8 Jalali months).
+    Kept rows are first reduced to buckets, one row per (pair, Jalali month,
+    Gregorian month) -- or per (pair, day) when some snapshot date is not the
+    last day of its Jalali month -- so the fan-out below starts from a table
+    already an order of magnitude smaller than the lines. With month-end dates
+    every bucket lies wholly inside or outside each window (windows start on a
+    Gregorian month and end on a Jalali month), so bucket sums are exact.
+    Each bucket is then routed to every snapshot month within
+    ``max_span_months`` after its own Jalali month by an equi-join against the
+    broadcast snapshot list (one row per requested month, so its size is
+    bounded by the request) and kept only where it lies inside that
+    snapshot's window. ``max_span_months`` must cover the rolling window
+    (6 Gregorian months plus the current, at most 8 Jalali months).
     """
     spark = src.sparkSession
-    snaps = snapshot_dates_frame(spark, dates)
+    snaps = snapshot_dates_frame(spark, dates).withColumn(
+        "window_gmi", F.year("window_start") * 12 + F.month("window_start") - 1)
     lo = min(rolling_window_start(d) for d in dates)
     hi = max(dates)
-    day = (kept_sales(src, lo, hi)
-           .groupBy(*PAIR, "as_of_datetime").agg(F.sum("sales_qty").alias("sales_qty")))
-    routed = (day.withColumn("month_index", F.explode(F.sequence(
-                  jalali_month_index(F.col("as_of_datetime")),
-                  jalali_month_index(F.col("as_of_datetime")) + max_span_months)))
-                 .join(F.broadcast(snaps), "month_index")
-                 .where((F.col("as_of_datetime") >= F.col("window_start"))
-                        & (F.col("as_of_datetime") <= F.col("snapshot_date"))))
+    month_ends = all((d + dt.timedelta(days=1)) == date_parts(d + dt.timedelta(days=1))["month_start"]
+                     for d in dates)
+    dated = add_jalali(kept_sales(src, lo, hi), "as_of_datetime")
+    dated = dated.withColumns({"_jmi": F.col("jalali_year") * 12 + F.col("jalali_month") - 1,
+                               "_gmi": F.year("as_of_datetime") * 12 + F.month("as_of_datetime") - 1})
+    if month_ends:
+        buckets = (dated.groupBy(*PAIR, "_jmi", "month_start", "_gmi")
+                        .agg(F.sum("sales_qty").alias("sales_qty")))
+        inside = (F.col("_gmi") >= F.col("window_gmi")) & (F.col("_jmi") <= F.col("month_index"))
+    else:
+        buckets = (dated.groupBy(*PAIR, "_jmi", "month_start", "as_of_datetime")
+                        .agg(F.sum("sales_qty").alias("sales_qty")))
+        inside = ((F.col("as_of_datetime") >= F.col("window_start"))
+                  & (F.col("as_of_datetime") <= F.col("snapshot_date")))
+    routed = (buckets.withColumn("month_index", F.explode(F.sequence(F.col("_jmi"), F.col("_jmi") + max_span_months)))
+                     .join(F.broadcast(snaps), "month_index")
+                     .where(inside))
     by = ["snapshot_month"]
-    monthly = (add_jalali(routed, "as_of_datetime")
-               .groupBy(*by, *PAIR, "month_start")
-               .agg(F.sum("sales_qty").alias("monthly_sales")))
+    monthly = (routed.groupBy(*by, *PAIR, "month_start")
+                     .agg(F.sum("sales_qty").alias("monthly_sales")))
     filled = zero_fill_current_month(monthly, "snapshot_month", by=by)
     ma = moving_averages(filled, by=by)
     return (ma.where(F.col("month_start") == F.col("snapshot_month"))
