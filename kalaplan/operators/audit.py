@@ -67,8 +67,11 @@ def fingerprint(batch_type, query, since, snapshot_date, single_date) -> "F.Colu
 
 def extract_fingerprints(manifests: DataFrame, query: str = "factory_stock_extract") -> DataFrame:
     """Recompute each manifest's fingerprint (no since date, snapshot = creation day, not single-date)."""
+    # the creation day in UTC, whatever the session time zone
+    tz = manifests.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
+    utc_day = F.to_date(F.to_utc_timestamp(F.col("created_at"), tz))
     fp = fingerprint(F.col("batch_type"), F.lit(query), F.lit(""),
-                     F.date_format(F.to_date("created_at"), "yyyy-MM-dd"), F.lit("False"))
+                     F.date_format(utc_day, "yyyy-MM-dd"), F.lit("False"))
     return manifests.select("batch_id", "batch_type", fp.alias("fingerprint"),
                             F.coalesce(fp == F.col("extract_query_hash"), F.lit(False)).alias("matches"),
                             "row_count", "extract_query_hash")

@@ -46,7 +46,8 @@ class RefusedError(RuntimeError):
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """The current instant, time-zone aware so Spark stores it exactly whatever the zone settings."""
+    return dt.datetime.now(dt.timezone.utc)
 
 
 class PlanningStore:
