@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result plain SQL can state.
+"""SQL statements (DuckDB dialect) of what the jobs return, where plain SQL can state it.
 
 Each ``kalaplan/jobs/sql/<name>.sql`` computes what the job ``<name>`` returns
 for its default parameters, over the source tables registered as views under
