@@ -96,10 +96,6 @@ def name_key_lists(texts: Column) -> Column:
     return _normal_form_key_lists(base)
 
 
-def key_array(keys: Column) -> Column:
-    return F.array(keys["key_nfc"], keys["key_nfd"], keys["key_nfkc"], keys["key_nfkd"])
-
-
 def keys_overlap(a: Column, b: Column) -> Column:
     """True when some key of ``a`` equals, contains or is contained in some key of ``b``."""
     return F.exists(a, lambda x: F.exists(b, lambda y: (x == y) | (F.instr(x, y) > 0) | (F.instr(y, x) > 0)))

@@ -12,7 +12,6 @@ from kalaplan.functions.text import factory_from_filename as factory_col
 from kalaplan.functions.text import name_keys
 from kalaplan.jobs.params import DEFAULT_DATE
 from kalaplan.operators import deliveries as dl
-from kalaplan.plans.inputs import delivery_snapshot
 from kalaplan.sources.tables import read_table
 
 
@@ -79,11 +78,6 @@ def delivery_stats(spark: SparkSession, root: str, snapshot_date=DEFAULT_DATE) -
     return dl.delivery_stats(kept, date_parts(snapshot_date)["yyyymm"])
 
 
-def delivery_snapshot_job(spark: SparkSession, root: str, snapshot_date=DEFAULT_DATE) -> DataFrame:
-    return delivery_snapshot(_t(spark, root, "delivery_cells"), _t(spark, root, "archive_members"),
-                             _t(spark, root, "dim_product"), _t(spark, root, "dim_distributor"), snapshot_date)
-
-
 def jalali_month_shift(spark: SparkSession, root: str) -> DataFrame:
     typed = dl.type_delivery_rows(dl.drop_empty_rows(_t(spark, root, "delivery_cells")))
     return month_shift_table(typed.select("month"))

@@ -7,7 +7,6 @@ and settings to the ``default`` preset.
 
 from __future__ import annotations
 
-import json
 import os
 import time
 
@@ -404,8 +403,3 @@ def plan_export_json(spark: SparkSession, root: str, snapshot_date=DEFAULT_DATE)
     schema = ("status string, objective double, total_shipped double, products bigint, "
               "distributors bigint, shipments bigint")
     return spark.read.schema(schema).json(json_path)
-
-
-def report_to_dict(report: DataFrame) -> dict:
-    """The one-row report as a plain dict (for printing)."""
-    return json.loads(report.toJSON().first())

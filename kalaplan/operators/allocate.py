@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import math
 import random
-import time
 
 import numpy as np
 import pandas as pd
@@ -283,10 +282,3 @@ def custom_allocation(model: DataFrame, allocate_fn, columns: list[str] | None =
     x = model.select(*cols).groupBy(*keys, "product_id").applyInPandas(run, schema)
     return (model.join(x, [*keys, "product_id", "distributor_id"], "left")
                  .withColumn("quantity", F.coalesce("_x", F.lit(0.0))).drop("_x"))
-
-
-def timed(fn, *args, **kwargs):
-    """Run ``fn`` and return (result, seconds)."""
-    t0 = time.perf_counter()
-    out = fn(*args, **kwargs)
-    return out, time.perf_counter() - t0

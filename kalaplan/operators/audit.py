@@ -50,12 +50,6 @@ def batch_ledger(events: DataFrame) -> DataFrame:
                        F.col("last.status").alias("status"), F.col("last.message").alias("message")))
 
 
-def next_batch_id(events: DataFrame) -> int:
-    """One past the largest batch id in the ledger (1 when empty)."""
-    top = events.agg(F.max("batch_id")).first()[0]
-    return int(top or 0) + 1
-
-
 # ---------------------------------------------------------------- fingerprints and counts
 
 def fingerprint(batch_type, query, since, snapshot_date, single_date) -> "F.Column":

@@ -16,7 +16,6 @@ from kalaplan.functions.text import STATUS_IN_TRANSIT, STATUS_ON_HAND, rtrim_spa
 FACTORY_STOCK_COLUMNS = ["factory_id", "product_id", "product_batch_no", "as_of_datetime", "on_hand_qty"]
 DISTRIBUTOR_STOCK_COLUMNS = ["distributor_id", "center_id", "product_id", "product_batch_no",
                              "as_of_datetime", "on_hand_qty"]
-SALES_COLUMNS = ["distributor_id", "center_id", "product_id", "as_of_datetime", "sales_qty"]
 
 
 def _on_date(df: DataFrame, since=None, until=None, col: str = "as_of_datetime") -> DataFrame:

@@ -89,11 +89,6 @@ def distributor_universe(pairs: DataFrame) -> DataFrame:
     return pairs.select("distributor_id").where(F.col("distributor_id").isNotNull()).distinct()
 
 
-def with_products(pairs: DataFrame, products: DataFrame) -> DataFrame:
-    """Attach product-level inputs to each pair (product list broadcast behind a size check)."""
-    return pairs.join(checked_broadcast(products, max_rows=2_000_000), "product_id", "left")
-
-
 def dense_grid(pairs: DataFrame, products: DataFrame, defaults: dict | None = None) -> DataFrame:
     """Every distributor x product of the universe, pair values left-joined (missing -> default).
 

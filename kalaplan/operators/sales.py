@@ -22,8 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kalaplan.functions.jalali import (add_jalali, date_parts, jalali_month, jalali_month_index,
-                                       jalali_year)
+from kalaplan.functions.jalali import add_jalali, date_parts, jalali_month, jalali_year
 from kalaplan.functions.numeric import mean_half_up
 from kalaplan.operators.extract import kept_sales, rolling_window_start
 

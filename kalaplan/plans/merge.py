@@ -7,7 +7,6 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kalaplan.operators.stock import staged_batch_snapshot
 from kalaplan.plans.store import PlanningStore
 from kalaplan.sources.tables import read_table
 
@@ -98,6 +97,3 @@ def load_staging_history(store: PlanningStore, feed: str, staged: DataFrame) ->
                   .agg(F.sum("on_hand_qty").alias("on_hand_qty")))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date")
          .parquet(store.path("snapshots", feed)))
-
-
-__all__ = ["upsert", "copy_tables", "list_tables", "load_staging_history", "staged_batch_snapshot"]
