@@ -48,6 +48,15 @@ def factory_from_filename(name: Column) -> Column:
     return F.when(has_two & (F.length(value) > 0), value)
 
 
+def _ship() -> None:
+    from pyspark.sql import SparkSession
+
+    from kalaplan.session import ship_package
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)
+
+
 def match_base(c: Column) -> Column:
     """Trimmed, with Unicode format characters (category Cf) and all white space removed."""
     return F.regexp_replace(F.regexp_replace(clean_text(c), r"\p{Cf}", ""), _WS, "")
@@ -75,6 +84,7 @@ def name_keys(c: Column) -> Column:
     """Struct of four comparison keys (NFC, NFD, NFKC, NFKD, each lower-cased) of
     :func:`match_base`. Spark has no Unicode normaliser, so this one step runs
     as an Arrow-batched pandas UDF; apply it to distinct names only."""
+    _ship()
     return _normal_form_keys(match_base(c))
 
 
@@ -92,6 +102,7 @@ def _normal_form_key_lists(values: pd.Series) -> pd.Series:
 def name_key_lists(texts: Column) -> Column:
     """For an array of texts, the array of their four comparison keys (same keys as
     :func:`name_keys`), computed in one Arrow batch per partition of rows."""
+    _ship()
     base = F.transform(texts, lambda t: F.regexp_replace(F.regexp_replace(clean_text(t), r"\p{Cf}", ""), _WS, ""))
     return _normal_form_key_lists(base)
 

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from kalaplan.operators.grid import Snapshots, product_inputs, sparse_pairs
 from kalaplan.operators.joins import checked_broadcast
+from kalaplan.session import ship_package
 from kalaplan.operators.rules import (SETTING_COLUMNS, product_rule_columns, rule_columns,
                                       with_settings)
 
@@ -250,6 +251,7 @@ def annealed_allocation(model: DataFrame, seed: int = 42, preset: str = "default
         out["_x"] = np.asarray(x, dtype=float)
         return out
 
+    ship_package(model.sparkSession)
     x = elig.groupBy(*keys, "product_id").applyInPandas(run, schema)
     return (model.join(x, [*keys, "product_id", "distributor_id"], "left")
                  .withColumn("quantity", F.coalesce("_x", F.lit(0.0))).drop("_x"))
@@ -279,6 +281,7 @@ def custom_allocation(model: DataFrame, allocate_fn, columns: list[str] | None =
         out["_x"] = np.asarray(allocate_fn(pdf), dtype=float)
         return out
 
+    ship_package(model.sparkSession)
     x = model.select(*cols).groupBy(*keys, "product_id").applyInPandas(run, schema)
     return (model.join(x, [*keys, "product_id", "distributor_id"], "left")
                  .withColumn("quantity", F.coalesce("_x", F.lit(0.0))).drop("_x"))

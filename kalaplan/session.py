@@ -85,3 +85,33 @@ def reuse(df):
     its lineage, so the run still survives a lost executor."""
     from pyspark import StorageLevel
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the kalaplan package importable by executor Python workers.
+
+    Pandas UDFs and ``applyInPandas`` functions defined in this package are
+    pickled by reference, so the workers must be able to import it. The package
+    is zipped once per application into the shared folder and registered with
+    ``addPyFile``; call this before building any Python UDF column or grouped
+    pandas function."""
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import zipfile
+
+    import kalaplan
+    pkg = os.path.dirname(os.path.abspath(kalaplan.__file__))
+    folder = new_work_folder(spark, "code")
+    target = os.path.join(folder, "kalaplan.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)

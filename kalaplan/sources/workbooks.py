@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kalaplan.session import ship_package
+
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
@@ -179,6 +181,7 @@ def _scan(spark: SparkSession, folder: str, decode, pattern: str) -> DataFrame:
                                      cells=None, cell_types=None, error=f"{type(exc).__name__}: {exc}"))
             yield pd.DataFrame(rows, columns=ROW_SCHEMA.fieldNames())
 
+    ship_package(spark)
     return files.repartition(n).mapInPandas(run, ROW_SCHEMA)
 
 
