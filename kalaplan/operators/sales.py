@@ -8,8 +8,9 @@ Jalali month may therefore be partial). Per (product, distributor):
 * ``sales_ma_k`` = mean monthly sales of the latest k earlier Jalali months
   that have sales rows. Months without rows are skipped, not counted as 0.
 
-Plan shape: one partial+final hash aggregate to (pair, month), then a single
-window partitioned by the pair over that small monthly table. Several
+Plan shape: a single partial+final hash aggregate per pair with a conditional
+sum and count for each of the few Jalali months a window can touch; the
+averages are read from those columns. No sort, one shuffle. Several
 snapshot dates (a backfill) run as one job: each day row is routed to the
 snapshots whose window contains it through an equi-join on a month index
 against the broadcast list of snapshots, never a range join.
@@ -97,16 +98,48 @@ def sales_snapshot(src: DataFrame, snapshot_date) -> DataFrame:
 def snapshot_from_rows(rows: DataFrame, snapshot_date) -> DataFrame:
     """The sales snapshot from kept rows of the window (raw lines or daily sums)."""
     parts = date_parts(snapshot_date)
-    m = parts["month_start"]
-    monthly = monthly_sales(rows)
-    filled = zero_fill_current_month(monthly, m)
-    ma = moving_averages(filled)
-    return (ma.where(F.col("month_start") == F.lit(m))
-              .select(F.col("month_start").alias("snapshot_month"), *PAIR,
-                      F.lit(parts["year"]).cast("int").alias("jalali_year"),
-                      F.lit(parts["month"]).cast("int").alias("jalali_month"),
-                      F.col("monthly_sales").cast("long").alias("sales_mtd"),
-                      "sales_ma_3", "sales_ma_6"))
+    index = parts["year"] * 12 + parts["month"] - 1
+    dated = add_jalali(rows, "as_of_datetime").withColumn(
+        "_offset", F.lit(index) - (F.col("jalali_year") * 12 + F.col("jalali_month") - 1))
+    snap = snapshot_by_offset(dated)
+    return snap.select(F.lit(parts["month_start"]).cast("date").alias("snapshot_month"), *PAIR,
+                       F.lit(parts["year"]).cast("int").alias("jalali_year"),
+                       F.lit(parts["month"]).cast("int").alias("jalali_month"),
+                       "sales_mtd", "sales_ma_3", "sales_ma_6")
+
+
+# Jalali months a rolling window can touch before the current one: six
+# Gregorian months plus the current month's days span at most eight.
+MAX_OFFSET = 9
+
+
+def snapshot_by_offset(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """MTD and moving averages per (by..., pair) in one hash aggregate.
+
+    ``rows`` are the window's kept rows with ``_offset`` = months between the
+    snapshot month and the row's Jalali month (0 = current). Each offset gets a
+    conditional sum and row count, so the aggregate is partial-aggregated
+    map-side and ships one row per group and task; the averages then read the
+    latest 3 and 6 earlier offsets that have rows (months without rows are
+    skipped), and the MTD is offset 0 (0 if none)."""
+    by = by or []
+    aggs = []
+    for o in range(MAX_OFFSET + 1):
+        hit = F.col("_offset") == o
+        aggs += [F.sum(F.when(hit, F.col("sales_qty"))).alias(f"_s{o}"),
+                 F.count(F.when(hit, F.lit(1))).alias(f"_n{o}")]
+    grouped = rows.groupBy(*by, *PAIR).agg(*aggs)
+    earlier = F.array(*[F.struct(F.col(f"_n{o}").alias("n"), F.col(f"_s{o}").alias("s"))
+                        for o in range(1, MAX_OFFSET + 1)])
+    present = F.filter(earlier, lambda e: e["n"] > 0)
+    out = grouped.withColumn("_present", present)
+    cols = {"sales_mtd": F.coalesce(F.col("_s0"), F.lit(0)).cast("long")}
+    for k in (3, 6):
+        latest = F.slice(F.col("_present"), 1, k)
+        total = F.aggregate(latest, F.lit(0).cast("long"), lambda acc, e: acc + e["s"])
+        cols[f"sales_ma_{k}"] = mean_half_up(total, F.size(latest))
+    out = out.withColumns(cols)
+    return out.select(*by, *PAIR, "sales_mtd", "sales_ma_3", "sales_ma_6")
 
 
 def snapshot_dates_frame(spark, dates: list[dt.date]) -> DataFrame:
@@ -160,16 +193,11 @@ def sales_snapshots(src: DataFrame, dates: list[dt.date], max_span_months: int =
                      .join(F.broadcast(snaps), "month_index")
                      .where(inside))
     by = ["snapshot_month"]
-    monthly = (routed.groupBy(*by, *PAIR, "month_start")
-                     .agg(F.sum("sales_qty").alias("monthly_sales")))
-    filled = zero_fill_current_month(monthly, "snapshot_month", by=by)
-    ma = moving_averages(filled, by=by)
-    return (ma.where(F.col("month_start") == F.col("snapshot_month"))
-              .select("snapshot_month", *PAIR,
-                      jalali_year(F.col("snapshot_month")).alias("jalali_year"),
-                      jalali_month(F.col("snapshot_month")).alias("jalali_month"),
-                      F.col("monthly_sales").cast("long").alias("sales_mtd"),
-                      "sales_ma_3", "sales_ma_6"))
+    snap = snapshot_by_offset(routed.withColumn("_offset", F.col("month_index") - F.col("_jmi")), by=by)
+    return snap.select("snapshot_month", *PAIR,
+                       jalali_year(F.col("snapshot_month")).alias("jalali_year"),
+                       jalali_month(F.col("snapshot_month")).alias("jalali_month"),
+                       "sales_mtd", "sales_ma_3", "sales_ma_6")
 
 
 def jalali_month_ends(spark, first: tuple[int, int], last: tuple[int, int]) -> list[dt.date]:
