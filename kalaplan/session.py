@@ -87,7 +87,9 @@ def reuse(df):
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-_SHIPPED: set[str] = set()
+# The zipped package of each application, kept on this machine until the process ends
+# because Spark's driver serves the file to executors that start later.
+_SHIPPED: dict[str, tempfile.TemporaryDirectory] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -95,9 +97,10 @@ def ship_package(spark: SparkSession) -> None:
 
     Pandas UDFs and ``applyInPandas`` functions defined in this package are
     pickled by reference, so the workers must be able to import it. The package
-    is zipped once per application into the shared folder and registered with
-    ``addPyFile``; call this before building any Python UDF column or grouped
-    pandas function."""
+    is zipped once per application into a local temporary file and registered
+    with ``addPyFile``, which hands it to every executor (it is code, not data,
+    so it needs no shared folder); call this before building any Python UDF
+    column or grouped pandas function."""
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
@@ -105,8 +108,8 @@ def ship_package(spark: SparkSession) -> None:
 
     import kalaplan
     pkg = os.path.dirname(os.path.abspath(kalaplan.__file__))
-    folder = new_work_folder(spark, "code")
-    target = os.path.join(folder, "kalaplan.zip")
+    folder = tempfile.TemporaryDirectory(prefix="kalaplan-code-")
+    target = os.path.join(os.path.realpath(folder.name), "kalaplan.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
         for base, _, files in os.walk(pkg):
             for f in files:
@@ -114,4 +117,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(base, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(target)
-    _SHIPPED.add(sc.applicationId)
+    _SHIPPED[sc.applicationId] = folder
