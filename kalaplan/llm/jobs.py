@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kalaplan.llm import bpe, contamination, html, licenses, near_copies, personal_data, quality, sharding
+from kalaplan.llm import (bpe, contamination, html, language_model, licenses, near_copies, personal_data, quality,
+                          repeats, sharding)
 
 SHARDS = 16
 
@@ -86,3 +87,18 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     return found.select("row.doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
                         F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
                         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document earlier documents already hold, and a digest of what is left."""
+    found = repeats.without_repeats(table(spark, root, "documents"), keep=["doc_id"])
+    return found.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How probable every document is under a model learnt from six sevenths of them."""
+    docs = table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(docs["doc_id"].cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    found = language_model.scored(docs, ~held_out, keep=["doc_id"])
+    return found.select("row.doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        "base_score", "score")
