@@ -155,11 +155,11 @@ def close_pairs(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
 
 def near_copy_groups(docs: DataFrame, shingle: int = 4, distance: int = MAX_DISTANCE,
                      keep: list[str] | None = None) -> DataFrame:
-    """Every document with its ``fingerprint`` and ``component_id``.
+    """Every document with its ``fingerprint``, ``group`` and ``component_id``.
 
     Documents whose fingerprints differ in at most ``distance`` bits are linked;
     ``component_id`` is the smallest ``doc_id`` that links lead to, the document's
-    own included. The kept columns (all by default) come back in ``row``. Repeated
+    own included; ``group`` tells groups apart where ids repeat. The kept columns (all by default) come back in ``row``. Repeated
     rows share a group; a group whose ids are all null has a null id; documents
     without words share fingerprint zero; an empty table gives an empty result."""
     columns = docs.columns if keep is None else keep
@@ -168,9 +168,9 @@ def near_copy_groups(docs: DataFrame, shingle: int = 4, distance: int = MAX_DIST
     roots = connected_components(close_pairs(prints, distance)).withColumnRenamed("node", "fingerprint")
     prints = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     groups = prints.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = prints.join(groups, "root").select("fingerprint", "component_id")
+    named = prints.join(groups, "root").select("fingerprint", F.col("root").alias("group"), "component_id")
     return rows.join(named, "fingerprint").select(
-        F.struct(*[F.col("row")[c].alias(c) for c in columns]).alias("row"), "fingerprint", "component_id")
+        F.struct(*[F.col("row")[c].alias(c) for c in columns]).alias("row"), "fingerprint", "group", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 4, distance: int = MAX_DISTANCE) -> DataFrame:
@@ -181,7 +181,7 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 4, distance: int = MAX_DIST
     numbered = docs.select(F.struct("*").alias("doc"), docs["doc_id"].alias("doc_id"), docs["text"].alias("text"),
                            F.monotonically_increasing_id().alias("place"))
     groups = stored(near_copy_groups(numbered, shingle, distance), "groups")
-    best = groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("own")
-                          ).agg(F.min(F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "row.place")).alias("best"))
+    best = groups.groupBy("group").agg(
+        F.min(F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "row.place")).alias("best"))
     return groups.join(best.select(F.col("best.place").alias("kept")), F.col("row.place") == F.col("kept"),
                        "left_semi").select("row.doc.*")

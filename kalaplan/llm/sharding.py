@@ -31,7 +31,7 @@ def shuffled_shards(docs: DataFrame, shards: int, seed: int = 17, folder: str |
     if shards < 1:
         raise ValueError("at least one shard is needed")
     spark = docs.sparkSession
-    folder = folder or new_work_folder(spark, "shards")
+    folder = folder or f"{new_work_folder(spark, 'shards')}/records"
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64).alias("size")).first()["size"] or 0
     buckets = int(size // bucket_bytes) + 1
     placed = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place"))
