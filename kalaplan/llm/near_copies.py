@@ -153,22 +153,28 @@ def close_pairs(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
         lambda batches: _compare(batches, distance), "a long, b long")
 
 
+def fingerprint_groups(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
+    """``prints`` (one row per fingerprint) with the ``group`` each fingerprint belongs to, its smallest one."""
+    roots = connected_components(close_pairs(prints, distance)).select(
+        F.col("node").alias("fingerprint"), F.col("root").alias("group"))
+    return prints.join(roots, "fingerprint", "left").withColumn("group", F.coalesce("group", "fingerprint"))
+
+
 def near_copy_groups(docs: DataFrame, shingle: int = 4, distance: int = MAX_DISTANCE,
                      keep: list[str] | None = None) -> DataFrame:
     """Every document with its ``fingerprint``, ``group`` and ``component_id``.
 
     Documents whose fingerprints differ in at most ``distance`` bits are linked;
     ``component_id`` is the smallest ``doc_id`` that links lead to, the document's
-    own included; ``group`` tells groups apart where ids repeat. The kept columns (all by default) come back in ``row``. Repeated
-    rows share a group; a group whose ids are all null has a null id; documents
-    without words share fingerprint zero; an empty table gives an empty result."""
+    own included; ``group`` tells groups apart where ids repeat. The kept columns
+    (all by default) come back in ``row``. Repeated rows share a group; a group
+    whose ids are all null has a null id; documents without words share fingerprint
+    zero; an empty table gives an empty result."""
     columns = docs.columns if keep is None else keep
     rows = stored(fingerprints(docs, shingle, list(dict.fromkeys([*columns, "doc_id"]))), "fingerprints")
-    prints = rows.groupBy("fingerprint").agg(F.min("row.doc_id").alias("first"))
-    roots = connected_components(close_pairs(prints, distance)).withColumnRenamed("node", "fingerprint")
-    prints = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = prints.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = prints.join(groups, "root").select("fingerprint", F.col("root").alias("group"), "component_id")
+    prints = fingerprint_groups(rows.groupBy("fingerprint").agg(F.min("row.doc_id").alias("first")), distance)
+    ids = prints.groupBy("group").agg(F.min("first").alias("component_id"))
+    named = prints.join(ids, "group").select("fingerprint", "group", "component_id")
     return rows.join(named, "fingerprint").select(
         F.struct(*[F.col("row")[c].alias(c) for c in columns]).alias("row"), "fingerprint", "group", "component_id")
 
@@ -177,11 +183,12 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 4, distance: int = MAX_DIST
     """One document of each group of near copies: the one with the smallest ``doc_id``.
 
     Rows that repeat that ``doc_id`` within the group count as copies too. A group
-    whose ids are all null keeps one of its rows."""
+    whose ids are all null keeps one of its rows. The texts are moved once, when
+    the chosen rows are picked."""
     numbered = docs.select(F.struct("*").alias("doc"), docs["doc_id"].alias("doc_id"), docs["text"].alias("text"),
                            F.monotonically_increasing_id().alias("place"))
-    groups = stored(near_copy_groups(numbered, shingle, distance), "groups")
-    best = groups.groupBy("group").agg(
-        F.min(F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "row.place")).alias("best"))
-    return groups.join(best.select(F.col("best.place").alias("kept")), F.col("row.place") == F.col("kept"),
-                       "left_semi").select("row.doc.*")
+    rows = stored(fingerprints(numbered, shingle, ["doc", "doc_id", "place"]), "fingerprints")
+    first = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "row.place")
+    prints = fingerprint_groups(rows.groupBy("fingerprint").agg(F.min(first).alias("first")), distance)
+    best = prints.groupBy("group").agg(F.min("first").alias("first")).select(F.col("first.place").alias("kept"))
+    return rows.join(best, F.col("row.place") == F.col("kept"), "left_semi").select("row.doc.*")
