@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from kalaplan.llm.storage import map_texts
 
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 100_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -136,21 +136,21 @@ class Encoder:
         self.pieces = regex.compile(automaton.pattern).findall
         names = "|".join(regex.escape(t) for t in sorted(automaton.special, key=len, reverse=True))
         self.split_special = regex.compile(f"({names})").split if names else lambda text: [text]
-        self.rows = [row.tobytes() for row in automaton.arcs]
+        self.table, self.width = memoryview(automaton.arcs.reshape(-1)), automaton.arcs.shape[1]
         self.state, self.arc = automaton.state.tolist(), automaton.arc.tolist()
 
     def word(self, spelled: bytes) -> list[int]:
         """The tokens on the automaton's path that spells one pre-split word."""
         inner, final, longest = self.a.inner, self.a.final, self.a.longest
-        rows, state, arc, n = self.rows, self.state, self.arc, len(spelled)
+        table, width, state, arc, n = self.table, self.width, self.state, self.arc, len(spelled)
         path: list[int] = []
         starts: list[int] = []
         at, end, dead = 0, min(n, longest), set()
         while at < n:
-            row = rows[state[path[-1]]] if path else None
+            row = state[path[-1]] * width if path else None
             while end > at:
                 token = (final if end == n else inner).get(spelled[at:end])
-                if token is not None and (row is None or row[arc[token] >> 3] >> (arc[token] & 7) & 1) \
+                if token is not None and (row is None or table[row + (arc[token] >> 3)] >> (arc[token] & 7) & 1) \
                         and (end, token) not in dead:
                     break
                 end -= 1
