@@ -20,8 +20,6 @@ library and no data on the driver.
 
 from __future__ import annotations
 
-import math
-import random
 
 import numpy as np
 import pandas as pd
@@ -58,7 +56,7 @@ def build_model(s: Snapshots, settings: DataFrame):
     ``pairs`` holds sparse pairs only; ``products`` every product of the universe."""
     pairs = sparse_pairs(s)
     products = product_inputs(s, pairs)
-    pairs = pairs.join(checked_broadcast(products, max_rows=2_000_000), "product_id", "left")
+    pairs = pairs.join(checked_broadcast(products), "product_id", "left")
     pairs_m = rule_columns(with_settings(pairs, settings))
     products_m = product_rule_columns(with_settings(products, settings))
     return pairs_m, products_m
@@ -152,71 +150,53 @@ def greedy_allocation(model: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFra
 
 # ---------------------------------------------------------------- annealing
 
-def _pair_cost(x, a, lo, up, wd, wsm, wsh):
-    return wsh * x + wd * max(a - x, 0.0) + wsm * (max(lo - x, 0.0) + max(x - up, 0.0))
-
-
 def anneal_product(x0: list, need: list, lower: list, upper: list, supply: float, target_need: float,
                    wd: float, wt: float, wsm: float, wsh: float, seed: int, opts: dict) -> list:
     """Seeded simulated annealing for one product's eligible pairs; returns the best plan found.
 
-    Moves are same-product transfers (the total stays put) and single-pair
-    steps (biased toward decreasing), both scaled to the supply; Metropolis
-    acceptance with geometric cooling. The objective is updated incrementally."""
+    The supply is seen as units spread over slots: one per pair and one for the
+    stock that stays at the factory. Every move carries units from one slot to
+    another, so a plan never ships more than the supply or less than nothing. The
+    missed target depends on the factory's slot alone, so the cost is a sum over
+    slots and a move changes two of its terms."""
     n = len(x0)
     if n == 0 or supply <= 0:
         return [0.0] * n
-    rng = random.Random(seed)
-    x = [min(max(v, 0.0), supply) for v in x0]
-    total = sum(x)
-    if total > supply:
-        x = [v * supply / total for v in x]
-        total = sum(x)
-    costs = [_pair_cost(x[i], need[i], lower[i], upper[i], wd, wsm, wsh) for i in range(n)]
-    pair_sum = sum(costs)
-    obj = pair_sum + wt * max(target_need - total, 0.0)
-    best, best_obj = list(x), obj
-    temp = opts["initial_temp"]
-    step = opts["step_scale"] * supply
-    for _ in range(opts["max_iter"]):
-        if temp < opts["min_temp"]:
-            break
-        if n >= 2 and rng.random() < opts["transfer_fraction"]:
-            i, j = rng.sample(range(n), 2)
-            d_lo, d_hi = max(x[i] - supply, -x[j]), min(x[i], supply - x[j])
-            if d_lo > d_hi:
-                temp *= opts["cooling_rate"]
-                continue
-            delta = max(d_lo, min(d_hi, step * (2 * rng.random() - 1)))
-            ni, nj = x[i] - delta, x[j] + delta
-            ci = _pair_cost(ni, need[i], lower[i], upper[i], wd, wsm, wsh)
-            cj = _pair_cost(nj, need[j], lower[j], upper[j], wd, wsm, wsh)
-            new_pair = pair_sum - costs[i] - costs[j] + ci + cj
-            new_obj = new_pair + wt * max(target_need - total, 0.0)
-            d_obj = new_obj - obj
-            if d_obj <= 0 or rng.random() < math.exp(-d_obj / temp):
-                x[i], x[j], costs[i], costs[j] = ni, nj, ci, cj
-                pair_sum, obj = new_pair, new_obj
-        else:
-            i = rng.randrange(n)
-            move = step * (2 * rng.random() - 1)
-            if rng.random() < opts["decrease_bias"]:
-                move = -abs(move)
-            ni = min(max(x[i] + move, 0.0), supply)
-            new_total = total - x[i] + ni
-            if new_total > supply + 1e-9:
-                temp *= opts["cooling_rate"]
-                continue
-            ci = _pair_cost(ni, need[i], lower[i], upper[i], wd, wsm, wsh)
-            new_pair = pair_sum - costs[i] + ci
-            new_obj = new_pair + wt * max(target_need - new_total, 0.0)
-            d_obj = new_obj - obj
-            if d_obj <= 0 or rng.random() < math.exp(-d_obj / temp):
-                x[i], costs[i], total = ni, ci, new_total
-                pair_sum, obj = new_pair, new_obj
-        if obj < best_obj:
-            best, best_obj = list(x), obj
-        temp *= opts["cooling_rate"]
+    home = n
+
+    def cost(slot: int, units: float) -> float:
+        if slot == home:
+            return wt * max(target_need - supply + units, 0.0)
+        return (wsh * units + wd * max(need[slot] - units, 0.0)
+                + wsm * max(lower[slot] - units, units - upper[slot], 0.0))
+
+    start = np.clip(np.asarray(x0, float), 0.0, None)
+    start *= min(1.0, supply / max(start.sum(), 1e-12))
+    held = [*start.tolist(), max(supply - float(start.sum()), 0.0)]
+
+    moves = opts["max_iter"]
+    heat = opts["initial_temp"] * opts["cooling_rate"] ** np.arange(moves)
+    heat = heat[heat >= opts["min_temp"]]
+    draw = np.random.default_rng(seed)
+    pair, other = draw.integers(n, size=(2, len(heat)))
+    other[draw.random(len(heat)) >= opts["transfer_fraction"]] = home
+    back = (other != home) | (draw.random(len(heat)) < opts["decrease_bias"])
+    giver, taker = np.where(back, pair, other), np.where(back, other, pair)
+    load = draw.random(len(heat)) * opts["step_scale"] * supply
+    patience = -np.log1p(-draw.random(len(heat))) * heat  # the largest rise in cost that is accepted
+
+    change, least, best = 0.0, 0.0, held[:n]
+    for g, t, units, rise in zip(giver.tolist(), taker.tolist(), load.tolist(), patience.tolist()):
+        units = min(units, held[g])
+        if g == t or units <= 0:
+            continue
+        extra = (cost(g, held[g] - units) - cost(g, held[g]) + cost(t, held[t] + units) - cost(t, held[t]))
+        if extra <= rise:
+            held[g] -= units
+            held[t] += units
+            change += extra
+            if change < least:
+                least, best = change, held[:n]
     return best
 
 

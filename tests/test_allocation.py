@@ -123,3 +123,12 @@ def test_annealing_is_seeded(spark):
     a = sorted(tuple(r) for r in al.annealed_allocation(pairs, seed=3).select("product_id", "distributor_id", "quantity").collect())
     b = sorted(tuple(r) for r in al.annealed_allocation(pairs.repartition(3), seed=3).select("product_id", "distributor_id", "quantity").collect())
     assert a == b
+
+
+def test_annealed_plans_lie_between_the_start_and_the_exact_plan(spark, small_root):
+    from kalaplan.jobs import planning
+    rows = planning.allocate_annealed(spark, small_root).collect()
+    assert rows and all(r.feasible for r in rows)
+    assert all(r.exact_objective - 1e-6 <= r.objective <= r.start_objective + 1e-6 for r in rows)
+    moved = [r for r in rows if r.start_objective > r.exact_objective + 1]
+    assert sum(r.objective < r.start_objective for r in moved) >= 0.9 * len(moved)
