@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 # Day zero of spreadsheet serial dates (serial 1 = 1899-12-31, accounting for
 # the fictitious 1900-02-29 of the original spreadsheet format).
 SERIAL_EPOCH = "1899-12-30"
+FIRST_SERIAL, LAST_SERIAL = -693593, 2958465  # 0001-01-01 and 9999-12-31
 
 _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 _ISO_DATE = r"^\d{4}[-/]\d{1,2}[-/]\d{1,2}$"
@@ -32,22 +33,23 @@ def as_number(c: Column) -> Column:
 
 def lenient_int(c: Column) -> Column:
     """Decimal number text truncated toward zero, as bigint; null if not a number."""
-    num = as_number(c)
-    return F.when(F.abs(num) < F.lit(9.2e18), num.cast("long"))
+    number = F.when(as_number(c).isNotNull(), clean_text(c).try_cast("decimal(38,18)"))
+    return F.when(number < 0, F.ceil(number)).otherwise(F.floor(number)).try_cast("bigint")
 
 
 def lenient_plain_int(c: Column) -> Column:
     """Plain integer text (no decimal point), as int; null otherwise."""
     t = clean_text(c)
-    return F.when(t.rlike(r"^[+-]?\d{1,9}$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[+-]?\d+$"), t.try_cast("int"))
 
 
 def lenient_date(c: Column) -> Column:
     """A date cell: a number is whole days after the serial epoch; ISO text with a
-    year of at least 1700 is that date; anything else (Jalali text, words) is null."""
+    year of at least 1700 is that date; anything else (Jalali text, words) is null,
+    as is a number of days that leads outside the years 1 to 9999."""
     t = clean_text(c)
     num = as_number(c)
-    serial = F.when(F.abs(num) < F.lit(3.0e6),
+    serial = F.when((num > FIRST_SERIAL - 1) & (num < LAST_SERIAL + 1),
                     F.date_add(F.lit(SERIAL_EPOCH).cast("date"), num.cast("int")))
     text = F.when(t.rlike(_ISO_DATE),
                   F.try_to_date(F.regexp_replace(t, "/", "-"), "y-M-d"))

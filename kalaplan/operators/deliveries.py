@@ -58,7 +58,7 @@ def match_factory_table(workbooks: DataFrame) -> DataFrame:
     so the match needs no shuffle and no join."""
     texts = F.concat(F.array(F.col("factory")), F.coalesce(F.col("table_names"), F.array()))
     keyed = workbooks.withColumn("_keys", name_key_lists(texts))
-    entries = F.arrays_zip(F.col("table_names").alias("name"), F.slice("_keys", 2, 1_000_000).alias("keys"))
+    entries = F.arrays_zip(F.col("table_names").alias("name"), F.slice("_keys", F.lit(2), F.size("_keys")).alias("keys"))
     fkeys = F.try_element_at(F.col("_keys"), F.lit(1))
     hits = F.filter(entries, lambda e: keys_overlap(e["keys"], fkeys))
     first = F.when(F.col("factory").isNotNull(), F.try_element_at(hits, F.lit(1))["name"])
@@ -143,7 +143,7 @@ def type_delivery_rows(cells: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
         elif c in BIGINT_COLUMNS:
             out.append(lenient_int(F.col(c)).alias(c))
         elif c in INT_COLUMNS:
-            out.append(lenient_int(F.col(c)).cast("int").alias(c))
+            out.append(lenient_int(F.col(c)).try_cast("int").alias(c))
         elif c == "month":
             out.append(lenient_plain_int(F.col(c)).alias(c))
     return cells.select(*out)
@@ -233,8 +233,8 @@ def reject_reasons(cells: DataFrame, products: DataFrame, distributors: DataFram
                .when(~F.coalesce(is_received(F.col("receipt_status")), F.lit(False)), "not_received")
                .when(F.col("month").isNull(), "no_month")
                .when(qty.isNull() | (qty == 0), "bad_quantity")
-               .when(F.col("product_id").isNull(), "unmatched_product")
-               .when(F.col("distributor_id").isNull(), "unmatched_distributor"))
+               .when(F.col("product_id").isNull() | (F.length("product_name") == 0), "unmatched_product")
+               .when(F.col("distributor_id").isNull() | (F.length("distributor_name") == 0), "unmatched_distributor"))
     return res.withColumn("reason", reason).drop("_blank")
 
 

@@ -80,3 +80,23 @@ def test_factory_from_filename_and_keys(spark):
 def test_title_key_folds_only_yeh_and_padding(spark, a, b, equal):
     row = spark.range(1).select(title_key(F.lit(a)).alias("a"), title_key(F.lit(b)).alias("b")).first()
     assert (row["a"] == row["b"]) is equal
+
+
+def test_lenient_numbers_keep_every_digit(spark):
+    texts = ["9007199254740993", "-9223372036854775808", "9223372036854775808", " 480.9 ", "-480.9", "1e3", "N/A", None]
+    found = [r.n for r in spark.createDataFrame([(t,) for t in texts], "t string").select(lenient_int(F.col("t")).alias("n")).collect()]
+    assert found == [9007199254740993, -9223372036854775808, None, 480, -480, 1000, None, None]
+    days = spark.createDataFrame([("2958465",), ("2958466",), ("45614.0",), ("-693593",), ("1e300",)], "t string")
+    assert [r.d for r in days.select(lenient_date(F.col("t")).cast("string").alias("d")).collect()] == [
+        "9999-12-31", None, "2024-11-18", "0001-01-01", None]
+
+
+def test_package_ships_without_the_shared_folder(spark, monkeypatch):
+    from kalaplan import session
+
+    def no_local_path(spark):
+        raise AssertionError("the shared folder may be one that only Spark can write")
+    monkeypatch.setattr(session, "_SHIPPED", {})
+    monkeypatch.setattr(session, "shared_dir", no_local_path)
+    session.ship_package(spark)
+    assert session._SHIPPED
