@@ -180,7 +180,7 @@ def run_feed(store: PlanningStore, root: str, feed: str, snapshot_date, stop_aft
         store.finish_batch(batch_id, "SUCCESS")
         return FeedResult(feed, batch_id, "SUCCESS", counts["total"])
     except Exception as exc:
-        store.finish_batch(batch_id, "FAILED", str(exc)[:4000])
+        store.finish_batch(batch_id, "FAILED", str(exc))
         if raise_errors:
             raise
         return FeedResult(feed, batch_id, "FAILED", 0, str(exc))

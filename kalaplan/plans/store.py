@@ -9,7 +9,7 @@ Layout under the store root::
     snapshots/<name>/<part>=<v>/    published snapshots, one partition per date
     tables/<name>/v<k>/             versioned tables (merges write a new version)
 
-Writes replace whole partitions (dynamic partition overwrite) so a rerun of
+Writes replace whole partitions, also by no rows at all, so a rerun of
 a batch or a snapshot date replaces instead of appending. Nothing is ever
 overwritten while it is being read: merges and upserts write a new version
 and readers take the newest complete one. One writer per batch id is assumed.
@@ -83,7 +83,12 @@ class PlanningStore:
             reader = reader.schema(schema)
         if not self.exists(path):
             return self.spark.createDataFrame([], schema) if schema is not None else None
-        return reader.parquet(path)
+        found = reader.parquet(path)
+        return found.withColumn("batch_id", F.col("batch_id").cast("long")) if "batch_id" in found.columns else found
+
+    def _replace_partition(self, path: str, column: str, value, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of one partition, also when there are none."""
+        rows.drop(column).write.mode("overwrite").parquet(os.path.join(path, f"{column}={value}"))
 
     # ------------------------------------------------------------ ledger
     def ledger_events(self) -> DataFrame:
@@ -181,10 +186,10 @@ class PlanningStore:
                       .withColumn("source_table", F.lit(source_table or feed))
                       .withColumn("batch_id", F.lit(batch_id).cast("long")))
         path = self.path("staging", feed)
-        writer = tagged.write.mode("overwrite").partitionBy("batch_id")
-        if not replace_all:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path)
+        if replace_all:
+            tagged.limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+                "batch_id").parquet(path)
+        self._replace_partition(path, "batch_id", batch_id, tagged)
         return self.staging(feed).where(F.col("batch_id") == batch_id).count()
 
     def staging(self, feed: str) -> DataFrame | None:
@@ -197,8 +202,8 @@ class PlanningStore:
         path = self.path("staging", feed, f"batch_id={batch_id}")
         preview = self.spark.read.parquet(path).count() if self.exists(path) else 0
         if preview:
-            fs, p = self._fs(path)
-            fs.delete(p, True)
+            self._replace_partition(self.path("staging", feed), "batch_id", batch_id,
+                                    self.spark.read.parquet(path).limit(0))
         if snapshot is not None:
             self.remove_snapshot_rows(snapshot[0], snapshot[1], F.col("batch_id") == batch_id)
         return preview
@@ -213,18 +218,14 @@ class PlanningStore:
         hit = current.where(predicate).select(partition_col).distinct()
         if not hit.limit(1).count():
             return 0
-        keep = current.join(F.broadcast(hit), partition_col, "left_semi").where(~predicate)
+        keep = current.join(hit, partition_col, "left_semi").where(~F.coalesce(predicate, F.lit(False)))
         candidate = new_work_folder(self.spark, f"candidate-{name}")
         keep.write.mode("overwrite").parquet(candidate)
         removed = current.where(predicate).count()
         parts = [r[0] for r in hit.collect()]
-        for value in parts:
-            fs, p = self._fs(os.path.join(path, f"{partition_col}={value}"))
-            fs.delete(p, True)
-        kept = self.spark.read.parquet(candidate)
-        if kept.limit(1).count():
-            (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(partition_col).parquet(path))
+        kept = self.spark.read.schema(keep.schema).parquet(candidate)
+        for value in parts:  # one at a time, so a crash loses nothing that is not in the candidate
+            self._replace_partition(path, partition_col, value, kept.where(F.col(partition_col) == F.lit(value)))
         return removed
 
     # ------------------------------------------------------------ snapshots
@@ -243,9 +244,7 @@ class PlanningStore:
         if dupes:
             raise RefusedError(f"snapshot {name} has a duplicate key; old snapshot kept")
         inserted = staged.count()
-        (staged.withColumn(partition_col, F.lit(partition_value).cast(staged.schema[partition_col].dataType))
-               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy(partition_col).parquet(self.path("snapshots", name)))
+        self._replace_partition(self.path("snapshots", name), partition_col, partition_value, staged)
         total = self.snapshot(name, partition_col, partition_value).count()
         return {"inserted": inserted, "updated": 0, "total": total}
 

@@ -28,11 +28,11 @@ PAIR = ["product_id", "distributor_id"]
 
 def delivery_streams(spark: SparkSession, landing: str, members: DataFrame, products: DataFrame,
                      distributors: DataFrame, snapshot_date, store: PlanningStore, checkpoint: str,
-                     max_files_per_trigger: int = 1):
+                     max_files_per_trigger: int | None = None):
     """Start both queries (stats and rejects) with an available-now trigger; returns them."""
     yyyymm = date_parts(snapshot_date)["yyyymm"]
     cells = (spark.readStream.schema(TABLES["delivery_cells"])
-                  .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing))
+                  .options(**({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {})).parquet(landing))
     files = dl.counted_files(members).select(F.col("file_name").alias("source_file")).distinct()
     counted = cells.join(F.broadcast(files), "source_file", "left_semi")
     kept = dl.kept_delivery_rows(counted, products, distributors, six_digit_month=True)

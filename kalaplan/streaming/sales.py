@@ -38,13 +38,13 @@ def _snapshot_from_monthly(monthly: DataFrame, snapshot_date) -> DataFrame:
 
 
 def sales_stream(spark: SparkSession, landing: str, snapshot_date, store: PlanningStore,
-                 checkpoint: str, max_files_per_trigger: int = 1, available_now: bool = True):
+                 checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the streaming snapshot over the Parquet files arriving in ``landing``.
 
     Returns the running :class:`StreamingQuery`; with ``available_now`` it stops
     by itself once every file present at start has been processed."""
     lines = (spark.readStream.schema(TABLES["src_sales"])
-                  .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing))
+                  .options(**({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {})).parquet(landing))
     kept = kept_sales(lines, rolling_window_start(snapshot_date), snapshot_date)
     monthly = (add_jalali(kept, "as_of_datetime").groupBy(*MONTHLY_KEY)
                .agg(F.sum("sales_qty").alias("monthly_sales")))

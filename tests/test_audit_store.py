@@ -105,3 +105,22 @@ def test_ledger_start_and_finish(spark):
     with pytest.raises(ValueError):
         store.start_batch("  ")
     assert store.ledger_events().where(F.col("batch_id") == b).count() == 2
+
+
+def test_empty_results_replace_earlier_ones(spark):
+    store = PlanningStore(spark)
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
+    for batch in (1, 2):
+        store.write_staging("e", rows, batch)
+    assert store.write_staging("e", rows.limit(0), 1) == 0
+    assert store.staging("e").count() == 2 and dict(store.staging("e").dtypes)["batch_id"] == "bigint"
+    store.write_staging("e", rows, 3, replace_all=True)
+    assert {r.batch_id for r in store.staging("e").collect()} == {3}
+    assert store.purge_batch("e", 3) == 2 and store.staging("e").count() == 0
+
+    d = dt.date(2025, 3, 10)
+    snap = spark.createDataFrame([(d, 1, 7), (d, 2, 8)], "snapshot_date date, product_id bigint, batch_id bigint")
+    store.publish_snapshot("e", snap, ["product_id"], "snapshot_date", d)
+    assert store.remove_snapshot_rows("e", "snapshot_date", F.col("batch_id") == 7) == 1
+    assert [r.product_id for r in store.snapshot("e", "snapshot_date", d).collect()] == [2]
+    assert store.publish_snapshot("e", snap.limit(0), ["product_id"], "snapshot_date", d)["total"] == 0
