@@ -29,6 +29,7 @@ CLASSES = 64  # classes of the other words
 STATES = 4
 ROUNDS = 5
 SEGMENT = 128  # words per sequence in training
+SLICE = 256  # sequences counted at once, few enough for the arrays to stay in the processor cache
 END = b"\n"  # stands for the end of a text; no word contains white space
 SMOOTHING = 0.01
 
@@ -148,8 +149,8 @@ def train(sequences: DataFrame, weights: np.ndarray, states: int, rounds: int, s
             for batch in batches:
                 texts = [np.frombuffer(s.as_py(), np.uint16) for s in batch.column(0)]
                 table, sizes = segments(texts)
-                for k in range(0, len(table), 4096):
-                    total = total + model.expected_counts(table[k:k + 4096], sizes[k:k + 4096])
+                for k in range(0, len(table), SLICE):
+                    total = total + model.expected_counts(table[k:k + SLICE], sizes[k:k + SLICE])
             if np.ndim(total):
                 used = np.flatnonzero(total)
                 yield pa.record_batch([pa.array(used), pa.array(total[used])], names=["i", "n"])
