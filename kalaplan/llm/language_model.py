@@ -29,7 +29,7 @@ CLASSES = 64  # classes of the other words
 STATES = 4
 ROUNDS = 5
 SEGMENT = 128  # words per sequence in training
-SLICE = 256  # sequences counted at once, few enough for the arrays to stay in the processor cache
+SLICE = 2048  # sequences counted at once
 END = b"\n"  # stands for the end of a text; no word contains white space
 SMOOTHING = 0.01
 
@@ -84,31 +84,34 @@ class Model:
         return cls(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
 
     def expected_counts(self, segments: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Expected uses of starts, moves and emissions over padded sequences of symbols (one per row)."""
-        n, length = segments.shape
-        seen = self.emit[segments.T]  # time x sequence x state
-        seen[np.arange(length)[:, None] >= sizes[None, :]] = 1.0
-        forward, scale = np.empty_like(seen), np.empty((length, n, 1))
-        now = self.start * seen[0]
-        for t in range(length):
-            if t:
-                now = (forward[t - 1] @ self.move) * seen[t]
-            scale[t] = now.sum(axis=1, keepdims=True)
-            forward[t] = now / scale[t]
-        moves, use = np.zeros_like(self.move), np.empty_like(seen)
-        back = np.ones_like(now)
-        for t in range(length - 1, -1, -1):
-            use[t] = forward[t] * back
-            if t:
-                ahead = seen[t] * back / scale[t]
-                live = t < sizes
-                moves += self.move * (forward[t - 1][live].T @ ahead[live])
-                back = ahead @ self.move.T
-                back[~live] = 1.0  # padding follows the sequence's last symbol
-        inside = np.arange(length)[:, None] < sizes[None, :]
-        symbols, use0 = segments.T[inside], use[0].sum(axis=0)
-        emits = np.stack([np.bincount(symbols, use[..., k][inside], len(self.emit)) for k in range(len(self.start))], axis=1)
-        return np.concatenate([use0, moves.ravel(), emits.ravel()])
+        """Expected uses of starts, moves and emissions over padded sequences of symbols (one per row).
+
+        Arrays are state x time x sequence, longest sequences first, so that every
+        step works on long contiguous rows and leaves out the sequences that have ended."""
+        order = np.argsort(-sizes, kind="stable")
+        symbols, sizes = segments[order].T[:sizes.max()], sizes[order]
+        length = len(symbols)
+        live = np.searchsorted(-sizes, -np.arange(length), side="left")  # sequences longer than t
+        seen = np.take(np.ascontiguousarray(self.emit.T), symbols, axis=1)
+        use, scale = np.zeros_like(seen), np.empty(symbols.shape)
+        now = self.start[:, None]
+        for t, n in enumerate(live):
+            now = (self.move.T @ now[:, :n] if t else now) * seen[:, t, :n]
+            scale[t, :n] = now.sum(axis=0)
+            now /= scale[t, :n]
+            use[:, t, :n] = now
+        moves, back = np.zeros_like(self.move), np.ones((len(self.start), live[-1]))
+        for t in range(length - 1, 0, -1):
+            n = live[t]
+            use[:, t, :n] *= back
+            back *= seen[:, t, :n]
+            back /= scale[t, :n]
+            moves += use[:, t - 1, :n] @ back.T
+            ahead, back = back, np.ones((len(self.start), live[t - 1]))
+            back[:, :n] = self.move @ ahead
+        use[:, 0] *= back
+        emits = np.stack([np.bincount(symbols.ravel(), k.ravel(), len(self.emit)) for k in use], axis=1)
+        return np.concatenate([use[:, 0].sum(axis=1), (self.move * moves).ravel(), emits.ravel()])
 
     def log10_probability(self, texts: list[np.ndarray]) -> np.ndarray:
         """The exact probability of each whole sequence, by the scaled forward recursion."""
@@ -117,12 +120,11 @@ class Model:
         offsets = np.concatenate(([0], np.cumsum(sizes)))[order]
         symbols, lengths = np.concatenate(texts), sizes[order]
         live = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")  # sequences longer than t
-        total, now = np.zeros(len(texts)), np.tile(self.start, (len(texts), 1))
-        for t in range(lengths[0]):
-            n = live[t]
-            now = (now[:n] @ self.move if t else now[:n]) * self.emit[symbols[offsets[:n] + t]]
-            scale = now.sum(axis=1)
-            now /= scale[:, None]
+        emit, total, now = np.ascontiguousarray(self.emit.T), np.zeros(len(texts)), self.start[:, None]
+        for t, n in enumerate(live):
+            now = (self.move.T @ now[:, :n] if t else now) * np.take(emit, symbols[offsets[:n] + t], axis=1)
+            scale = now.sum(axis=0)
+            now /= scale
             total[:n] += np.log10(scale)
         result = np.empty(len(texts))
         result[order] = total
