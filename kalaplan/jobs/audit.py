@@ -74,8 +74,9 @@ def late_rows_audit(spark: SparkSession, root: str) -> DataFrame:
 def batch_compare_report(spark: SparkSession, root: str) -> DataFrame:
     """One long-format report comparing the two newest staging batches.
 
-    Rows are (section, item, metric, value): the cardinalities of each side,
-    the diff summary, and the top changes ranked by |delta|."""
+    Rows are (section, item, metric, value): the cardinalities of each side, the
+    diff summary, every changed key, and the 100 largest changes by rank. A key is
+    written as factory/product/lot."""
     staging = _t(spark, root, "stg_factory_stock")
     a, b = au.last_two_batches(staging)
     diff = au.batch_diff(staging, a, b)
@@ -90,6 +91,9 @@ def batch_compare_report(spark: SparkSession, root: str) -> DataFrame:
     summ = long(au.batch_diff_summary(diff).withColumn("item", F.lit("all")), "summary", "item",
                 ["total", "changed", "unchanged", "only_a", "only_b", "min_delta", "max_delta", "max_abs_delta",
                  "mean_abs_change", "gains", "losses"])
-    top = long(au.top_differences(diff, 10), "top_changes", "rank",
-               ["factory_id", "product_id", "qty_a", "qty_b", "delta"])
-    return card.unionByName(summ).unionByName(top)
+    key = F.concat_ws("/", "factory_id", "product_id", "product_batch_no")
+    changed = long(diff.where(F.col("delta") != 0).withColumn("item", key), "differences", "item",
+                   ["qty_a", "qty_b", "delta"])
+    top = long(au.top_differences(diff).withColumn("item", F.concat_ws(" ", "rank", key)), "top_changes", "item",
+               ["qty_a", "qty_b", "delta"])
+    return card.unionByName(summ).unionByName(changed).unionByName(top)

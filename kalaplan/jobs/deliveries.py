@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from kalaplan.functions.text import factory_from_filename as factory_col
 from kalaplan.functions.text import name_keys
 from kalaplan.jobs.params import DEFAULT_DATE
 from kalaplan.operators import deliveries as dl
+from kalaplan.session import new_work_folder
 from kalaplan.sources.tables import read_table
 
 
@@ -58,10 +61,15 @@ def received_deliveries(spark: SparkSession, root: str) -> DataFrame:
                                                 "delivered_quantity", "month")
 
 
-def resolve_delivery_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Rows whose product and distributor names both resolve to one id each."""
-    matched, _ = dl.resolve_delivery_ids(_t(spark, root, "delivery_cells"), _t(spark, root, "dim_product"),
+def resolve_delivery_ids(spark: SparkSession, root: str, rejects_folder: str | None = None) -> DataFrame:
+    """Rows whose product and distributor names both resolve to one id each.
+
+    The other rows are written to ``rejects_folder`` (default: a new work folder)
+    with the side that did not match in ``unmatched``."""
+    matched, rejected = dl.resolve_delivery_ids(_t(spark, root, "delivery_cells"), _t(spark, root, "dim_product"),
                                          _t(spark, root, "dim_distributor"))
+    rejected.write.mode("errorifexists").parquet(rejects_folder or os.path.join(
+        new_work_folder(spark, "unmatched-deliveries"), "rows"))
     return matched.select("source_file", "row_no", "product_id", "distributor_id")
 
 

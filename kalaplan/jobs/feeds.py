@@ -177,7 +177,9 @@ def _d(d):
 
 def snapshot_upsert(spark: SparkSession, root: str, target_date=dt.date(2025, 3, 9),
                     source_date=DEFAULT_DATE) -> DataFrame:
-    """Keyed upsert of one day's factory stock snapshot into the previous day's."""
+    """Keyed upsert of one day's factory stock snapshot into the previous day's.
+
+    The run's ledger entry records how many rows were inserted and updated."""
     from kalaplan.plans.merge import upsert
     store = PlanningStore(spark)
     spec = FEEDS["factory_stock"]
@@ -186,7 +188,9 @@ def snapshot_upsert(spark: SparkSession, root: str, target_date=dt.date(2025, 3,
         return spec.snapshot(spark, root, spec.extract(spark, root, d), d).select("product_id", "on_hand_qty")
     store.write_table("factory_stock_current",
                       snap(_d(target_date)).withColumn("created_at", F.current_timestamp()))
+    run = store.start_batch("SNAPSHOT_UPSERT")
     merged, counts = upsert(store, "factory_stock_current", snap(_d(source_date)), ["product_id"])
+    store.finish_batch(run, "SUCCESS", f"{counts.get('insert', 0)} inserted, {counts.get('update', 0)} updated")
     return merged.select("product_id", "on_hand_qty", "action", "created_at")
 
 
@@ -212,14 +216,18 @@ def dimension_copy(spark: SparkSession, root: str, pattern: str = "dim_%") -> Da
 
 def batch_purge(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
     """Stage the factory stock run history into a fresh store, publish each batch's
-    snapshot, purge one batch (default: the smallest id) and report the staging left."""
+    snapshot, purge one batch (default: the smallest id) and report the staging left.
+
+    The run's ledger entry records how many staged rows the batch held before."""
     from kalaplan.plans.merge import load_staging_history
     store = PlanningStore(spark)
     staged = read_table(spark, root, "stg_factory_stock")
     load_staging_history(store, "factory_stock", staged)
     if batch_id is None:
         batch_id = staged.agg(F.min("batch_id")).first()[0]
-    store.purge_batch("factory_stock", batch_id, snapshot=("factory_stock", "snapshot_date"))
+    run = store.start_batch("BATCH_PURGE")
+    held = store.purge_batch("factory_stock", batch_id, snapshot=("factory_stock", "snapshot_date"))
+    store.finish_batch(run, "SUCCESS", f"batch {batch_id} held {held} staged rows")
     left = store.staging("factory_stock")
     return left.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
 

@@ -349,6 +349,9 @@ def _labelled_plan(spark, root, m: PlanningModel, exact: DataFrame) -> DataFrame
 def run_allocation(spark: SparkSession, root: str, snapshot_date=DEFAULT_DATE, out_folder: str | None = None):
     """Build the grid, plan exactly with default settings and export CSV and JSON.
 
+    The folder holds the one-row report (``plan_report``) and beside it the list of
+    shipments as JSON rows (``shipments``).
+
     Returns (plan, folder, csv_path, json_path)."""
     m = PlanningModel(spark, root, snapshot_date)
     exact = materialize(m.exact())
@@ -358,6 +361,7 @@ def run_allocation(spark: SparkSession, root: str, snapshot_date=DEFAULT_DATE, o
     report = plan_report(exact, m)
     json_path = os.path.join(folder, "plan_report")
     report.coalesce(1).write.mode("overwrite").json(json_path)
+    plan.where(F.col("quantity") > 0).write.mode("overwrite").json(os.path.join(folder, "shipments"))
     status_path = os.path.join(folder, "product_status")
     _product_status(m.products).write.mode("overwrite").parquet(status_path)
     return plan, folder, csv_path, json_path

@@ -89,22 +89,24 @@ def row_count_check(manifests: DataFrame, staging: DataFrame, batch_type: str =
 
 def batch_reconcile(ledger: DataFrame, manifests: DataFrame, staging: DataFrame,
                     expected_type: str = "FACTORY_INVENTORY", publishing: bool = True,
-                    query: str = "factory_stock_extract") -> DataFrame:
+                    query: str = "factory_stock_extract", expected_fingerprint: str | None = None) -> DataFrame:
     """Every (batch_id, reason) where ledger, manifest and staging disagree.
 
     Checked batches: those in staging plus ledger runs of the expected type.
     Reasons: unknown_batch, wrong_type, manifest_type, hash_changed,
-    staging_count and (when publishing) no_staging."""
+    staging_count (any manifest's row count) and (when publishing) no_staging. A run
+    that knows its own ``expected_fingerprint`` is held to that one."""
     counts = staging_counts(staging)
     checked = (counts.select("batch_id")
                .union(ledger.where(F.col("batch_type") == expected_type).select("batch_id")).distinct())
-    fps = extract_fingerprints(manifests, query)
+    fps = extract_fingerprints(manifests, query).join(counts, "batch_id", "left")
+    if expected_fingerprint is not None:
+        fps = fps.withColumn("matches", F.col("extract_query_hash") == expected_fingerprint)
     man = (fps.groupBy("batch_id").agg(
                   F.max((F.col("batch_type").isNotNull() & (norm(F.col("batch_type")) != expected_type))
                         .cast("int")).alias("_mt"),
                   F.max((F.col("extract_query_hash").isNotNull() & ~F.col("matches")).cast("int")).alias("_hc"),
-                  F.max(F.col("row_count")).alias("_manifest_rows"),
-                  F.count(F.lit(1)).alias("_manifests")))
+                  F.max((F.col("row_count") != F.col("staging_rows")).cast("int")).alias("_sc")))
     led = ledger.select("batch_id", F.col("batch_type").alias("_ledger_type"), F.lit(True).alias("_known"))
     j = (checked.join(led, "batch_id", "left").join(man, "batch_id", "left").join(counts, "batch_id", "left"))
     staged = F.coalesce(F.col("staging_rows"), F.lit(0))
@@ -114,8 +116,7 @@ def batch_reconcile(ledger: DataFrame, manifests: DataFrame, staging: DataFrame,
                F.lit("wrong_type")),
         F.when(F.col("_mt") == 1, F.lit("manifest_type")),
         F.when(F.col("_hc") == 1, F.lit("hash_changed")),
-        F.when(F.col("_manifest_rows").isNotNull() & (staged > 0) & (F.col("_manifest_rows") != staged),
-               F.lit("staging_count")),
+        F.when(F.col("_sc") == 1, F.lit("staging_count")),
         F.when(F.lit(publishing) & (staged == 0), F.lit("no_staging")))
     return (j.select("batch_id", F.explode(F.array_compact(reasons)).alias("reason")))
 

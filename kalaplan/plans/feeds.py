@@ -11,7 +11,9 @@ Steps and their checks:
             manifest (fingerprint, row count) so a stopped run can resume;
 2. stage    the saved extract replaces the batch's staging partition; the
             staged count must equal the extract count;
-3. publish  the snapshot computed from the staged rows replaces the
+3. check    ledger, manifest and staging must agree on the batch, or the run
+            ends here and the published snapshot stays as it was;
+4. publish  the snapshot computed from the staged rows replaces the
             snapshot's partition for the date, after a key-uniqueness check.
 """
 
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kalaplan.functions.jalali import date_parts, month6
+from kalaplan.operators import audit as au
 from kalaplan.operators import deliveries as dl
 from kalaplan.operators import extract as ex
 from kalaplan.operators import sales as sl
@@ -44,6 +47,7 @@ class FeedSpec:
     partition_col: str = "snapshot_date"
     partition_value: Callable = lambda d: d
     replace_all: bool = False     # full refresh of staging instead of one batch partition
+    reports: Callable = lambda spark, root, staged: {}  # name -> staged rows worth a look
 
 
 def fingerprint_text(batch_type: str, query: str, since, snapshot_date, single_date: bool = False) -> str:
@@ -98,13 +102,12 @@ def _target_snapshot(spark, root, staged, d):
 
 
 def _delivery_extract(spark, root, d):
-    cells = dl.cells_of_counted_files(read_table(spark, root, "delivery_cells"),
-                                      read_table(spark, root, "archive_members"))
-    return dl.type_delivery_rows(dl.drop_empty_rows(cells))
+    return dl.type_delivery_rows(read_table(spark, root, "delivery_cells"))
 
 
 def _delivery_snapshot(spark, root, staged, d):
-    typed = staged.withColumn("month", month6(F.col("month")))
+    counted = dl.cells_of_counted_files(staged, read_table(spark, root, "archive_members"))
+    typed = counted.withColumn("month", month6(F.col("month")))
     matched, _ = dl.resolve_delivery_ids(dl.received_deliveries(typed), read_table(spark, root, "dim_product"),
                                          read_table(spark, root, "dim_distributor"))
     stats = dl.delivery_stats(matched, date_parts(d)["yyyymm"])
@@ -112,6 +115,16 @@ def _delivery_snapshot(spark, root, staged, d):
                         "delivered_qty_ma_6", "has_delivery_last_6m")
 
 
+def _delivery_reports(spark, root, staged):
+    """Received rows whose names match no dimension row, and the state of every workbook."""
+    names = {c: F.nullif(F.col(c), F.lit("")) for c in ("product_name", "distributor_name")}
+    received = staged.where(dl.is_received(F.col("receipt_status"))).withColumns(names)
+    _, unmatched = dl.resolve_delivery_ids(received, read_table(spark, root, "dim_product"),
+                                           read_table(spark, root, "dim_distributor"))
+    return {"unmatched_names": unmatched,
+            "files": dl.file_completeness(staged, read_table(spark, root, "archive_members"))}
+
+
 FEEDS = {
     "factory_stock": FeedSpec("factory_stock", "FACTORY_INVENTORY", "factory_stock_extract",
                               _factory_extract, _factory_snapshot),
@@ -121,7 +134,7 @@ FEEDS = {
                       partition_col="snapshot_month", partition_value=lambda d: date_parts(d)["month_start"]),
     "target": FeedSpec("target", "TARGET", "monthly_targets", _target_extract, _target_snapshot),
     "deliveries": FeedSpec("deliveries", "DISTRIBUTOR_DELIVERIES", "delivery_rows", _delivery_extract,
-                           _delivery_snapshot, replace_all=True),
+                           _delivery_snapshot, replace_all=True, reports=_delivery_reports),
 }
 
 
@@ -136,6 +149,22 @@ class FeedResult:
     message: str | None = None
 
 
+def refuse_disagreement(store: PlanningStore, spec: FeedSpec, batch_id: int, fingerprint: str, staged: DataFrame,
+                        as_extracted: bool, expects_rows: bool) -> None:
+    """Raise unless the ledger, the newest manifest and the staged rows agree on a batch.
+
+    A user's projection may drop rows, so only rows staged ``as_extracted`` must
+    be as many as the manifest says."""
+    manifest = store.manifests().where(F.col("batch_id") == batch_id).orderBy(F.desc("created_at")).limit(1)
+    if not as_extracted:
+        manifest = manifest.withColumn("row_count", F.lit(None).cast("long"))
+    ledger = au.batch_ledger(store.ledger_events().where(F.col("batch_id") == batch_id))
+    found = au.batch_reconcile(ledger, manifest, staged, spec.batch_type, publishing=expects_rows,
+                               expected_fingerprint=fingerprint).collect()
+    if found:
+        raise RefusedError(f"batch {batch_id} not published: {', '.join(sorted(r['reason'] for r in found))}")
+
+
 def run_feed(store: PlanningStore, root: str, feed: str, snapshot_date, stop_after: str | None = None,
              batch_id: int | None = None, projection: Callable[[DataFrame], DataFrame] | None = None,
              raise_errors: bool = False) -> FeedResult:
@@ -162,7 +191,7 @@ def run_feed(store: PlanningStore, root: str, feed: str, snapshot_date, stop_aft
                 extract = None
         if extract is None:
             fresh = spec.extract(spark, root, d)
-            store.save_extract(batch_id, spec.batch_type, fresh, fp, source_row_count=fresh.count())
+            store.save_extract(batch_id, spec.batch_type, fresh, fp)
             extract = store.load_extract(batch_id, spec.batch_type, fp)
         if stop_after == "extract":
             return FeedResult(feed, batch_id, "RUNNING", 0)
@@ -172,8 +201,11 @@ def run_feed(store: PlanningStore, root: str, feed: str, snapshot_date, stop_aft
                                            replace_all=spec.replace_all)
         if staged_count != expected:
             raise RefusedError(f"staged {staged_count} rows, extract holds {expected}")
-        staged = store.staging(spec.name).where(F.col("batch_id") == batch_id).drop(
-            "batch_id", "ingested_at", "source_system", "source_table")
+        tagged = store.staging(spec.name).where(F.col("batch_id") == batch_id)
+        refuse_disagreement(store, spec, batch_id, fp, tagged, projection is None, expected > 0)
+        staged = tagged.drop("batch_id", "ingested_at", "source_system", "source_table")
+        for name, found in spec.reports(spark, root, staged).items():
+            store.write_report(spec.name, name, batch_id, found)
         snap = spec.snapshot(spark, root, staged, d).withColumn("batch_id", F.lit(batch_id).cast("long"))
         counts = store.publish_snapshot(spec.name, snap, SNAPSHOT_KEYS[spec.name], spec.partition_col,
                                         spec.partition_value(d))

@@ -6,6 +6,7 @@ Layout under the store root::
     manifests/                      one row per saved extract (appended)
     extracts/<type>/batch_id=<b>/   saved extracts, for resuming a stopped run
     staging/<feed>/batch_id=<b>/    staged rows, one partition per batch
+    reports/<feed>/<name>/batch_id=<b>/  rows a run left out, and why
     snapshots/<name>/<part>=<v>/    published snapshots, one partition per date
     tables/<name>/v<k>/             versioned tables (merges write a new version)
 
@@ -21,7 +22,7 @@ import datetime as dt
 import os
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -142,7 +143,10 @@ class PlanningStore:
         self._write_manifest(batch_id, batch_type, "EXTRACTING", fingerprint, None, source_row_count,
                              extract.columns, "extract")
         path = self.path("extracts", batch_type, f"batch_id={batch_id}")
-        extract.write.mode("overwrite").parquet(path)
+        taken = Observation()
+        extract.observe(taken, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        if source_row_count is None:  # counted while writing, so the source is read once
+            source_row_count = taken.get["rows"]
         saved = self.spark.read.parquet(path).count()
         return self._write_manifest(batch_id, batch_type, "EXTRACT_COMPLETE", fingerprint, saved,
                                     source_row_count, extract.columns, "cache")
@@ -228,6 +232,14 @@ class PlanningStore:
             self._replace_partition(path, partition_col, value, kept.where(F.col(partition_col) == F.lit(value)))
         return removed
 
+    # ------------------------------------------------------------ reports
+    def write_report(self, feed: str, name: str, batch_id: int, rows: DataFrame) -> None:
+        """Keep what a run found in its input but did not publish; a rerun replaces it."""
+        self._replace_partition(self.path("reports", feed, name), "batch_id", batch_id, rows)
+
+    def report(self, feed: str, name: str) -> DataFrame | None:
+        return self._read(self.path("reports", feed, name))
+
     # ------------------------------------------------------------ snapshots
     def publish_snapshot(self, name: str, rows: DataFrame, keys: list[str], partition_col: str,
                          partition_value) -> dict:
