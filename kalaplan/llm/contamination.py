@@ -1,10 +1,11 @@
 """Benchmark items that occur in training documents, verbatim, edited or paraphrased.
 
-Each item's rarest word sequences, by how many documents hold them, serve as
-seeds. Where a document holds a seed, the words around it are aligned with the
-item (Smith-Waterman), so copies with replaced, added or dropped words score
-nearly as high as exact ones, while documents that share a phrase by chance do
-not. The items are a reference set: they are handled in blocks of bounded size,
+Every word sequence that a document shares with an item is a seed, so an edited
+copy is found by whichever sequences its edits left whole. The words around a
+seed are aligned with the item (Smith-Waterman), so copies with replaced, added
+or dropped words score nearly as high as exact ones, while documents that share a
+phrase by chance do not. Seeds that few documents hold are tried first: they
+mostly lie in the copy, whose score then rules out the other places. The items are a reference set: they are handled in blocks of bounded size,
 each of which is sent to the executors, and the documents are never shuffled.
 """
 
@@ -19,7 +20,6 @@ from kalaplan.llm.storage import map_texts, stored
 from kalaplan.session import ship_package
 
 SEED_WORDS = 3
-SEED_SHARE = 0.6  # of each item's sequences, the rarest ones that serve as seeds
 LEAST_SCORE = 0.5
 BLOCK_BYTES = 16_000_000  # text of the items that are sent to the executors at once
 DIAGONALS = 64
@@ -50,7 +50,19 @@ class Items:
         self.grams, which = np.unique(np.concatenate(codes or [np.zeros(0, np.int64)]), return_inverse=True)
         owner = np.repeat(np.arange(len(codes)), list(map(len, codes)))
         offset = np.concatenate([np.arange(len(c)) for c in codes] or [np.zeros(0, np.int64)])
-        self.places = np.stack([which, owner, offset], axis=1).astype(np.int64)
+        places = np.stack([which, owner, offset], axis=1).astype(np.int64)
+        self.places = places[np.argsort(which, kind="stable")]
+        self.first = np.searchsorted(self.places[:, 0], np.arange(len(self.grams) + 1))
+        self.documents = np.zeros(len(self.grams), np.int64)  # how many documents hold each sequence
+        self.counts = [np.unique(t, return_counts=True) for t in self.texts]
+
+    def shared_words(self, item: int, passage: np.ndarray) -> int:
+        """How many of an item's words a passage holds, repeated ones as often as both have them.
+
+        No alignment of the two scores more."""
+        known, wanted = self.counts[item]
+        spot = np.minimum(np.searchsorted(known, passage), len(known) - 1)
+        return int(np.minimum(np.bincount(spot[known[spot] == passage], minlength=len(known)), wanted).sum())
 
     def codes(self, numbers: np.ndarray) -> np.ndarray:
         """One number per sequence of words, -1 where a word is not in any item."""
@@ -73,17 +85,6 @@ class Items:
         same = self.grams[spot] == codes[at]
         return at[same], spot[same]
 
-    def choose_seeds(self, documents: np.ndarray) -> None:
-        """Keep, of each item's sequences, the rarest by the number of documents that hold them."""
-        order = np.lexsort((self.places[:, 2], documents[self.places[:, 0]], self.places[:, 1]))
-        ranked = self.places[order]
-        starts = np.searchsorted(ranked[:, 1], np.arange(len(self.texts)))
-        rank = np.arange(len(ranked)) - starts[ranked[:, 1]]
-        wanted = np.ceil(SEED_SHARE * np.bincount(ranked[:, 1], minlength=len(self.texts)))
-        seeds = ranked[rank < wanted[ranked[:, 1]]]
-        self.seeds = seeds[np.argsort(seeds[:, 0], kind="stable")]
-        self.first = np.searchsorted(self.seeds[:, 0], np.arange(len(self.grams) + 1))
-
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The best local alignment's score and where in the passage it starts and ends.
@@ -112,26 +113,32 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
 
 def matches(items: Items, numbers: np.ndarray, at: np.ndarray, grams: np.ndarray, least: float) -> list[dict]:
     """The items whose alignment with the text around one of their seeds scores at least ``least``."""
+    if not len(at):
+        return []
+    rarest = np.argsort(items.documents[grams], kind="stable")
+    at, grams = at[rarest], grams[rarest]
     first, last = items.first[grams], items.first[grams + 1]
     count = last - first
-    if not count.sum():
-        return []
     which = np.repeat(first, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    owner = items.seeds[which, 1]
-    band = (np.repeat(at, count) - items.seeds[which, 2]) // DIAGONALS
+    owner = items.places[which, 1]
+    band = (np.repeat(at, count) - items.places[which, 2]) // DIAGONALS
+    _, tries = np.unique(owner * (np.ptp(band) + 1) + band - band.min(), return_index=True)
+    tries.sort()
     found: dict[int, tuple] = {}
-    for item, b in np.unique(np.stack([owner, band], axis=1), axis=0).tolist():
+    for item, b in zip(owner[tries].tolist(), band[tries].tolist()):
         text = items.texts[item]
         size = len(text)
         start = max(0, b * DIAGONALS - size // 2)
         passage = numbers[start:(b + 1) * DIAGONALS + size + size // 2]
-        if np.isin(passage, text).sum() < least * size:
+        best = found.get(item, (0, 0))  # of equal scores, the first in the text counts
+        most = items.shared_words(item, passage)
+        if most < least * size or (most, -b) <= best[:2]:
             continue
         score, begin, end = align(text, passage)
-        if score >= least * size and score / size > found.get(item, (0,))[0]:
-            found[item] = (score / size, start + begin, start + end - 1)
-    return [{"item_id": items.ids[i], "score": s, "first_word": a, "last_word": z}
-            for i, (s, a, z) in sorted(found.items())]
+        if score >= least * size and (score, -b) > best[:2]:
+            found[item] = (score, -b, start + begin, start + end - 1)
+    return [{"item_id": items.ids[i], "score": s / len(items.texts[i]), "first_word": a, "last_word": z}
+            for i, (s, _, a, z) in sorted(found.items())]
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None = None,
@@ -193,7 +200,7 @@ def _in_block(docs: DataFrame, items: Items, least: float, last: bool) -> DataFr
         held, "gram long, documents long").groupBy("gram").agg(F.sum("documents").alias("documents")).toPandas()
     documents = np.zeros(len(items.grams), np.int64)
     documents[counts["gram"].to_numpy(np.int64)] = counts["documents"].to_numpy(np.int64)
-    items.choose_seeds(documents)
+    items.documents = documents
     seeded = context.broadcast(items)
 
     @F.pandas_udf(T.ArrayType(MATCH))

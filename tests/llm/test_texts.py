@@ -117,6 +117,18 @@ def test_benchmark_leaks(odd_docs, no_docs, spark):
     assert contamination.without_benchmark(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_heavily_edited_copies_are_found(spark):
+    # An item with a made-up word after every third word: two thirds of its sequences are broken.
+    item = prose(42, 40).split()
+    edited = " ".join(w + " added" * (i % 3 == 2) for i, w in enumerate(item))
+    rows = [(1, prose(54, 100) + " " + edited + " " + prose(55, 100)), (2, " ".join(item)), (3, " ".join(item)), (4, prose(56, 200))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r["row"]["doc_id"]: [(m["score"], m["first_word"]) for m in r["matches"]]
+             for r in contamination.contaminated(docs, benchmark).collect()}
+    assert found == {1: [(0.675, 100)], 2: [(1.0, 0)], 3: [(1.0, 0)], 4: []}
+
+
 def test_blocks_of_items_find_the_same(spark, root, monkeypatch):
     whole = {(r.doc_id, r.item_id) for r in jobs.benchmark_leaks(spark, root).collect()}
     monkeypatch.setattr(contamination, "BLOCK_BYTES", 4_000)
