@@ -5,9 +5,10 @@ per paragraph, heading or list item, and counts the tags in each. A line of the
 article has much text per tag, a line of links little. The ratios are smoothed
 with a Gaussian along the page, so that a short paragraph between long ones
 counts as article, and lines above the threshold between the two clusters of
-ratios are content. They point out the region of the page that holds the
-article; all of that region's lines are kept, apart from parts that are marked
-as something else (menus, adverts, comments and the like).
+ratios are content. They point out the regions of the page that hold the
+article, such as an introduction, the body and a last section side by side; all
+lines of those regions are kept, apart from parts that are marked as something
+else (menus, adverts, comments and the like).
 """
 
 from __future__ import annotations
@@ -97,8 +98,8 @@ class Lines(HTMLParser):
             self.parts.append(data)
 
 
-def content(lines: list[tuple[str, int, int]]) -> np.ndarray:
-    """Which lines are content by their smoothed text-to-tag ratio."""
+def content(lines: list[tuple[str, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Which lines are content by their smoothed text-to-tag ratio, and which of them also by their own."""
     ratio = np.array([len(text) / max(tags, 1) for text, tags, _ in lines])
     reach = int(3 * SPREAD)
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SPREAD) ** 2)
@@ -109,7 +110,7 @@ def content(lines: list[tuple[str, int, int]]) -> np.ndarray:
         if above.all():
             break
         low, high = smooth[~above].mean(), smooth[above].mean()
-    return above
+    return above, above & (ratio >= (low + high) / 2)
 
 
 def main_text(html: str | None) -> str:
@@ -121,21 +122,30 @@ def main_text(html: str | None) -> str:
     if not page.lines:
         return ""
     weight = np.zeros(len(page.kinds))
-    for (text, _, region), good in zip(page.lines, content(page.lines)):
-        weight[region] += len(text) * good
+    good, certain = content(page.lines)
+    for (text, _, region), counts in zip(page.lines, good):
+        weight[region] += len(text) * counts
     for r in range(len(weight) - 1, 0, -1):  # a region's text includes that of the regions inside it
         weight[page.parents[r]] += weight[r]
-    named = [r for r, k in enumerate(page.kinds) if k in ("article", "main") and weight[r]]
-    best = max(named, key=lambda r: (weight[r], -r)) if named else 0
-    while not named:  # go down while one region holds nearly all of the content
-        inner = [r for r in range(best + 1, len(weight)) if page.parents[r] == best and weight[r] >= 0.8 * weight[best]]
-        if not inner:
-            break
-        best = inner[0]
-    inside = [r == best for r in range(len(weight))]
-    for r in range(best + 1, len(weight)):
-        inside[r] = inside[page.parents[r]]
-    return "\n".join(text for text, _, region in page.lines if inside[region])
+    best = 0
+    for r in range(1, len(weight)):  # go down while one region holds nearly all of the content
+        if page.parents[r] == best and weight[r] >= 0.8 * weight[best]:
+            best = r
+    whole = {best} | {r for r, kind in enumerate(page.kinds) if kind in ("article", "main") and weight[r]}
+    around = set()
+    for r in whole:
+        while r > 0 and page.parents[r] not in around:
+            r = page.parents[r]
+            around.add(r)
+    # Content elsewhere brings its region along; a region around the others brings only the lines it holds itself.
+    # Lines that count for their neighbours alone, such as the first link below the article, bring nothing along.
+    holders = {line[2] for line, sure in zip(page.lines, certain) if sure}
+    whole |= holders - around
+    inside = [r in whole for r in range(len(weight))]
+    for r in range(1, len(weight)):
+        inside[r] = inside[r] or inside[page.parents[r]]
+    return "\n".join(text for (text, _, region), counts in zip(page.lines, good)
+                     if counts or inside[region] or region in holders)
 
 
 def page_texts(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:

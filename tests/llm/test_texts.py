@@ -100,6 +100,21 @@ def test_page_text(spark):
     assert html.page_texts(pages.limit(0)).count() == 0
 
 
+def test_page_text_from_several_regions():
+    def part(tag, seed, n):
+        texts = [prose(seed + i, 60) for i in range(n)]
+        return f"<{tag}>" + "".join(f"<p>{t}</p>" for t in texts) + f"</{tag}>", texts
+
+    links = "<div><ul>" + "".join(f'<li><a href="/{i}"><b>go</b></a></li>' for i in range(30)) + "</ul></div>"
+    (intro, a), (body, b), (last, c) = part("div", 100, 1), part("div", 110, 12), part("section", 130, 1)
+    assert html.main_text(f"<body>{links}{intro}{body}{last}{links}</body>").split("\n") == a + b + c
+    assert html.main_text(f"<body><p>{a[0]}</p>{body}{links}</body>").split("\n") == a + b
+    (one, a), (two, b) = part("article", 140, 3), part("article", 150, 5)
+    assert html.main_text(f"<body>{one}{two}</body>").split("\n") == a + b
+    (teaser, a), (body, b) = part("article", 160, 1), part("div", 170, 9)
+    assert html.main_text(f"<body>{teaser}{body}</body>").split("\n") == a + b
+
+
 def test_benchmark_leaks(odd_docs, no_docs, spark):
     items = [(1, prose(40, 30)), (2, prose(41, 50)), (3, None), (None, "a b c d"), (4, "a b"), (2, prose(41, 50))]
     edited = prose(41, 50).split()
