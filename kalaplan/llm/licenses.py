@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kalaplan.llm.storage import stored
@@ -42,6 +42,14 @@ STATEMENTS = [
 ]
 
 
+def shortest_passage(hits: Column, wanted: Column) -> Column:
+    """Where the shortest passage with all wanted words starts, and its length, from hits (at, rank) in text order."""
+    def end(start: Column) -> Column:
+        return F.array_max(F.transform(wanted, lambda w: F.coalesce(F.array_min(F.transform(
+            F.filter(hits, lambda h: (h["rank"] == w) & (h["at"] >= start)), lambda h: h["at"])), F.lit(2**31 - 1))))
+    return F.array_min(F.transform(hits, lambda h: F.struct((end(h["at"]) - h["at"]).alias("length"), h["at"].alias("start"))))
+
+
 def license_statements(docs: DataFrame, keep: list[str] | None = None, phrases: list[tuple[str, str]] = PHRASES,
                        statements: list[tuple[str, str]] = STATEMENTS, threshold: float = THRESHOLD) -> DataFrame:
     """Every document with the licenses it states.
@@ -109,10 +117,20 @@ def license_statements(docs: DataFrame, keep: list[str] | None = None, phrases:
             F.transform(phrase, lambda w, k: (F.get(hits, i + k)["word"] == w) & (F.get(hits, i + k)["at"] == h["at"] + k)),
             lambda ok: F.coalesce(ok, F.lit(False))), h["at"])), lambda at: at.isNotNull())
     matched = matched.withColumn("starts", F.when(F.col("exact"), starts).otherwise(F.array().cast("array<int>")))
-    # Statements of related licenses share most of their words; the closest one names the license.
-    matched = matched.withColumn("share", F.size("overlap") / F.size("wanted"))
-    matched = matched.withColumn("best", F.max("share").over(Window.partitionBy("place", "block", "exact")))
-    matched = matched.where(F.when(F.col("exact"), F.size("starts") > 0).otherwise(F.col("share") == F.col("best")))
+    matched = matched.where(~F.col("exact") | (F.size("starts") > 0)).withColumn("share", F.size("overlap") / F.size("wanted"))
+    # Statements of related licenses share most of their words; the closest one names the license. It displaces
+    # those that match nothing but its words or largely the same places; a block may state other licenses as well.
+    matched = matched.withColumn("own", F.when(~F.col("exact"), F.filter(
+        F.transform("hits", lambda h: F.struct(h["at"].alias("at"), number[h["word"]].alias("rank"))),
+        lambda h: F.array_contains(F.col("overlap"), h["rank"]))))
+    matched = matched.withColumn("passage", shortest_passage(F.col("own"), F.col("overlap")))
+    matched = matched.withColumn("spots", F.transform(F.filter("own", lambda h: (h["at"] >= F.col("passage.start")) & (
+        h["at"] <= F.col("passage.start") + F.col("passage.length"))), lambda h: h["at"]))
+    matched = matched.withColumn("rivals", F.collect_list(F.struct("share", "overlap", "spots")).over(
+        Window.partitionBy("place", "block", "exact")))
+    matched = matched.where(F.col("exact") | ~F.exists("rivals", lambda r: (r["share"] > F.col("share")) & (
+        (F.size(F.array_except("overlap", r["overlap"])) == 0)
+        | (F.size(F.array_intersect("spots", r["spots"])) >= threshold * F.size("spots")))))
     labelled = stored(matched.groupBy("place").agg(
         F.sum(F.size("starts")).cast("long").alias("n_places"),
         F.min(F.array_min("starts")).cast("long").alias("first_word"),

@@ -131,6 +131,16 @@ def test_licenses(odd_docs, no_docs, spark):
     assert licenses.license_statements(no_docs).count() == 0
 
 
+def test_notices_with_several_licenses(spark):
+    gpl = "Licensed under the GNU General Public License, version "
+    texts = {"Licensed under the Apache License, Version 2.0. Redistribution and use in source and binary forms, "
+             "with or without modifications, are permitted.": ["apache-2", "bsd"],
+             gpl + "2. Parts are licensed under the Apache License, version 2.": ["apache-2", "gpl-2"],
+             gpl + "2.0": ["gpl-2"], "GNU General Public License. " + gpl + "3": ["gpl-3"]}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r["row"]["text"]: r["labels"] for r in licenses.license_statements(docs).collect()} == texts
+
+
 def test_shards(odd_docs, no_docs, spark, tmp_path):
     stored = odd_docs.unionByName(odd_docs.where("doc_id < 7"))
     stored.write.parquet(str(tmp_path / "docs"))
