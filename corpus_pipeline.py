@@ -7,7 +7,7 @@ documents are written as Parquet and read again, so a stage can be rerun alone.
 2. ``near_copies``    keeps one document of each group of near copies
 3. ``contamination``  drops documents that contain a benchmark item
 4. ``personal_data``  replaces personal data by the name of its kind
-5. ``tokens``         adds the token ids of every document
+5. ``tokens``         adds the token ids of every document and the text they decode to
 """
 
 from __future__ import annotations
@@ -40,8 +40,8 @@ def redacted_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def tokenized_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' columns and ``ids``, their token ids as 32-bit little-endian integers."""
-    return bpe.encoded(docs, jobs.vocabulary(), decode=False).select("row.*", "ids")
+    """The documents' columns, ``ids``, their token ids as 32-bit little-endian integers, and the ``decoded`` text."""
+    return bpe.encoded(docs, jobs.vocabulary()).select("row.*", "ids", "decoded")
 
 
 STAGES = [

@@ -172,7 +172,10 @@ def test_trained_selector_finds_joined_numbers(spark, data_dir):
 
 def test_pipeline(spark, root, odd_docs):
     result = corpus_pipeline.run(spark, root)
-    assert result.columns == ["doc_id", "text", "lang", "source", "n_chars", "ids"]
+    assert result.columns == ["doc_id", "text", "lang", "source", "n_chars", "ids", "decoded"]
+    encoder = bpe.Encoder(bpe.load_automaton(jobs.vocabulary()))
+    some = result.limit(50).collect()
+    assert some and all(r.decoded == encoder.decode(encoder(r.text)) for r in some)
     kept = result.count()
     assert 0.6 < kept / jobs.table(spark, root, "documents").count() < 1
     for docs in (odd_docs, odd_docs.limit(0)):
