@@ -39,7 +39,10 @@ def shuffled_shards(docs: DataFrame, shards: int, seed: int = 17, folder: str |
 
     counts = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("records"))
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)  # one row per bucket
-    plan = stored(counts.withColumn("start", F.coalesce(F.sum("records").over(before), F.lit(0))).select(
+    starts = counts.withColumn("start", F.coalesce(F.sum("records").over(before), F.lit(0)))
+    # The orders are as long as the table, so many tasks make them; sorted buckets get the same orders every time.
+    tasks = min(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    plan = stored(starts.repartition(tasks, "bucket").sortWithinPartitions("bucket").select(
         F.col("bucket").alias("dealt"), "start", "records",
         F.shuffle(F.sequence(F.lit(0), F.col("records").cast("int") - 1), seed).alias("order")), "order")
     records = plan.agg(F.sum("records").alias("n")).first()["n"] or 0

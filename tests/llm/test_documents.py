@@ -7,9 +7,11 @@ from collections import Counter
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from kalaplan.llm import licenses, near_copies, quality, repeats, sharding
 from kalaplan.llm.components import connected_components
+from kalaplan.llm.storage import stored
 
 
 def lower(text):
@@ -154,3 +156,11 @@ def test_shards(odd_docs, no_docs, spark, tmp_path):
     again = sharding.shuffled_shards(docs, 4, bucket_bytes=60_000).collect()
     assert sorted(map(str, again)) == sorted(map(str, found))
     assert sharding.shuffled_shards(no_docs, 4).count() == 0
+
+
+def test_several_tasks_make_the_orders_of_shards(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(sharding, "stored", lambda df, purpose: written.append(stored(df, purpose)) or written[-1])
+    docs = stored(spark.range(2000).select(F.col("id").cast("string").alias("text")), "texts")
+    assert sharding.shuffled_shards(docs, 4, bucket_bytes=10_000).count() == 2000
+    assert written[0].select(F.input_file_name()).distinct().count() > 1
