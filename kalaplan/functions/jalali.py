@@ -78,16 +78,39 @@ def add_jalali(df: DataFrame, date_col: str, prefix: str = "jalali_",
     return out.drop("_jn", "_jy", "_jk")
 
 
-def with_calendar(df: DataFrame, date_col: str, prefix: str = "jalali_") -> DataFrame:
-    """Add Jalali year, month, day, yyyymm and month start for ``date_col``."""
-    return add_jalali(df, date_col, prefix)
+def month_first_day(yyyymm: int) -> dt.date:
+    """Gregorian date of a Jalali month's first day; refuses a month the calendar lacks."""
+    year, month = divmod(int(yyyymm), 100)
+    if year < 1 or not 1 <= month <= 12:
+        raise ValueError(f"the calendar has no month {yyyymm}")
+    days = 365 * (year - 1) + (8 * year + 21) // 33 + 31 * min(month - 1, 6) + 30 * max(month - 7, 0)
+    return dt.date(1970, 1, 1) + dt.timedelta(days=days - _EPOCH_OFFSET)
 
 
-def calendar(spark: SparkSession, start: dt.date | str, end: dt.date | str) -> DataFrame:
-    """Calendar dimension: one row per Gregorian day in [start, end]."""
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("date"))
-    return with_calendar(days, "date")
+def next_month(yyyymm: int) -> int:
+    return yyyymm + (89 if yyyymm % 100 == 12 else 1)
+
+
+def months_through(first: int, last: int) -> list[int]:
+    """Every Jalali ``yyyymm`` from ``first`` through ``last``."""
+    months = []
+    while first <= last:
+        months.append(first)
+        first = next_month(first)
+    return months
+
+
+def next_month_start(month_start: Column) -> Column:
+    """First day of the Jalali month after the one that starts on ``month_start``."""
+    return jalali_month_start(F.date_add(month_start, 31))
+
+
+def calendar(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
+    """Calendar dimension: one row per Gregorian day of the Jalali years ``first_year`` through ``last_year``."""
+    start, end = month_first_day(first_year * 100 + 1), month_first_day(last_year * 100 + 101)
+    days = spark.range((end - start).days).select(
+        F.date_add(F.lit(start), F.col("id").cast("int")).alias("gregorian_date"))
+    return add_jalali(days, "gregorian_date").withColumn("month_end", F.date_sub(next_month_start(F.col("month_start")), 1))
 
 
 def shift_yyyymm(yyyymm: Column, months: int) -> Column:

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kalaplan.functions.jalali import date_parts
+from kalaplan.functions.jalali import date_parts, month_first_day
 from kalaplan.jobs.params import DEFAULT_DATE
 from kalaplan.operators import extract as ex
 from kalaplan.operators import sales as sl
@@ -63,8 +63,9 @@ def target_feed(spark: SparkSession, root: str, snapshot_date=DEFAULT_DATE) -> D
     return _feed_job(spark, root, "target", snapshot_date)
 
 
-def delivery_feed(spark: SparkSession, root: str, snapshot_date=DEFAULT_DATE) -> DataFrame:
-    return _feed_job(spark, root, "deliveries", snapshot_date)
+def delivery_feed(spark: SparkSession, root: str, snapshot_date=DEFAULT_DATE, month: int | None = None) -> DataFrame:
+    """Six-month delivery history per pair; a Jalali ``month`` (``yyyymm``) overrides the date."""
+    return _feed_job(spark, root, "deliveries", snapshot_date if month is None else month_first_day(month))
 
 
 def daily_refresh(spark: SparkSession, root: str, snapshot_date=DEFAULT_DATE) -> DataFrame:
@@ -80,8 +81,9 @@ def daily_refresh(spark: SparkSession, root: str, snapshot_date=DEFAULT_DATE) ->
 def feed_resume_after_stop(spark: SparkSession, root: str, snapshot_date=DEFAULT_DATE) -> DataFrame:
     """Factory stock feed stopped after its extract was saved, then resumed with the same batch."""
     store = open_store(spark, root)
-    stopped = run_feed(store, root, "factory_stock", snapshot_date, stop_after="extract", raise_errors=True)
-    resumed = run_feed(store, root, "factory_stock", snapshot_date, batch_id=stopped.batch_id, raise_errors=True)
+    stopped = run_feed(store, root, "factory_stock", snapshot_date, extract_only=True, raise_errors=True)
+    resumed = run_feed(store, root, "factory_stock", snapshot_date, batch_id=stopped.batch_id, load_only=True,
+                       raise_errors=True)
     if store.batch_status(resumed.batch_id) != "SUCCESS":
         raise RuntimeError("resumed run did not finish")
     return published(store, "factory_stock", snapshot_date).select(*FEED_COLUMNS["factory_stock"])
@@ -140,7 +142,7 @@ def extract_checkpoint(spark: SparkSession, root: str, snapshot_date=DEFAULT_DAT
     d = dt.date.fromisoformat(snapshot_date) if isinstance(snapshot_date, str) else snapshot_date
     src = read_table(spark, root, "src_factory_stock")
     extract = src.where(F.col("as_of_datetime") == F.lit(d))
-    fp = fingerprint_text(batch_type, "factory_stock_extract", None, d, False)
+    fp = fingerprint_text(batch_type, "factory_stock_extract", d, d, True)
     store.save_extract(batch_id, batch_type, extract, fp, source_row_count=extract.count())
     back = store.load_extract(batch_id, batch_type, fp)
     if back.exceptAll(extract).limit(1).count() or extract.exceptAll(back).limit(1).count():

@@ -220,6 +220,25 @@ def custom_rules(spark: SparkSession, root: str, snapshot_date=DEFAULT_DATE, dem
     return m.dense(plan, {"quantity": ("quantity", 0.0)}).select(*PAIR_OUT, "quantity")
 
 
+def example_exceptions() -> list[al.ProductException]:
+    """By the last digit of the product id: smoothing off, a lower coverage ratio, even distributor ids only."""
+    digit = F.col("product_id") % 10
+    return [al.ProductException("no_smoothing", digit == 1, {"weight_smoothing": 0.0}),
+            al.ProductException("coverage_ratio", digit == 2, {"coverage_ratio": 1.2}),
+            al.ProductException("whitelist", digit == 3, distributors=F.col("distributor_id") % 2 == 0)]
+
+
+def allocate_with_exceptions(spark: SparkSession, root: str, snapshot_date=DEFAULT_DATE,
+                             exceptions: list[al.ProductException] | None = None) -> DataFrame:
+    """Exact plan in which single products follow their own settings and distributor lists."""
+    exceptions = example_exceptions() if exceptions is None else exceptions
+    m = PlanningModel(spark, root, snapshot_date)
+    plan = al.exact_allocation(al.with_exceptions(m.pairs, exceptions))
+    dense = m.dense(plan, {"quantity": ("quantity", 0.0)})
+    return (dense.join(_product_status(m.products), ["scenario", "product_id"], "left")
+                 .select(*PAIR_OUT, "quantity", "status", al.exception_name(exceptions).alias("exception")))
+
+
 def need_proportional(pdf):
     """Example user allocator: split supply in proportion to each eligible pair's
     positive demand-coverage need, never shipping more than the need."""
@@ -339,6 +358,22 @@ def cost_curves(spark: SparkSession, root: str, snapshot_date=DEFAULT_DATE, step
     return rp.cost_curves(m.exact(), steps)
 
 
+def _explained(m: PlanningModel) -> DataFrame:
+    return rp.explain_products(m.exact(), m.products)
+
+
+def explain_products(spark: SparkSession, root: str, snapshot_date=DEFAULT_DATE) -> DataFrame:
+    """Per product, what the exact plan covers of its target and demand, and from what."""
+    return _explained(PlanningModel(spark, root, snapshot_date)).select(
+        "product_id", "factory_supply", "target_units", "remaining", "target_coverage", "demand_coverage", "stock",
+        "shipped", "coverage", "target_slack")
+
+
+def product_cost_curves(spark: SparkSession, root: str, snapshot_date=DEFAULT_DATE, steps: int = 500) -> DataFrame:
+    """Each product's approximate cost over its total shipment, for sensitivity charts."""
+    return rp.product_cost_curves(_explained(PlanningModel(spark, root, snapshot_date)), steps)
+
+
 # ---------------------------------------------------------------- run and exports
 
 def _labelled_plan(spark, root, m: PlanningModel, exact: DataFrame) -> DataFrame:
@@ -349,22 +384,25 @@ def _labelled_plan(spark, root, m: PlanningModel, exact: DataFrame) -> DataFrame
 def run_allocation(spark: SparkSession, root: str, snapshot_date=DEFAULT_DATE, out_folder: str | None = None):
     """Build the grid, plan exactly with default settings and export CSV and JSON.
 
-    The folder holds the one-row report (``plan_report``) and beside it the list of
-    shipments as JSON rows (``shipments``).
+    The report is a folder of JSON rows: ``summary`` (one row), ``totals`` by product and by
+    distributor, and ``shipments`` with every row of the plan. The list stays as rows instead of one
+    long value, so no task has to hold it whole.
 
-    Returns (plan, folder, csv_path, json_path)."""
+    Returns (plan, folder, csv_path, report_path)."""
     m = PlanningModel(spark, root, snapshot_date)
     exact = materialize(m.exact())
     plan = materialize(_labelled_plan(spark, root, m, exact))
     folder = out_folder or new_work_folder(spark, "allocation-run")
     csv_path = rp.write_plan_csv(plan, folder)
-    report = plan_report(exact, m)
-    json_path = os.path.join(folder, "plan_report")
-    report.coalesce(1).write.mode("overwrite").json(json_path)
-    plan.where(F.col("quantity") > 0).write.mode("overwrite").json(os.path.join(folder, "shipments"))
+    report = os.path.join(folder, "plan_report")
+    plan_report(exact, m).coalesce(1).write.mode("overwrite").json(os.path.join(report, "summary"))
+    rp.plan_totals(exact, m.products, m.distributors).write.mode("overwrite").partitionBy("level").json(
+        os.path.join(report, "totals"))
+    plan.select(*PAIR_OUT, F.col("distributor_name").alias("distributor"), F.col("product_name_en").alias("product"),
+                F.bround("quantity", 2).alias("quantity")).write.mode("overwrite").json(os.path.join(report, "shipments"))
     status_path = os.path.join(folder, "product_status")
     _product_status(m.products).write.mode("overwrite").parquet(status_path)
-    return plan, folder, csv_path, json_path
+    return plan, folder, csv_path, report
 
 
 def plan_report(plan: DataFrame, m: PlanningModel) -> DataFrame:
@@ -401,9 +439,31 @@ def plan_export_csv(spark: SparkSession, root: str, snapshot_date=DEFAULT_DATE)
     return rp.read_plan_csv(spark, csv_path, "default")
 
 
+def plan_export_inputs(spark: SparkSession, root: str, snapshot_date=DEFAULT_DATE) -> DataFrame:
+    """Export the default plan as CSV beside each pair's planning inputs, and read the file back."""
+    m = PlanningModel(spark, root, snapshot_date)
+    by_product = ["target_units", "factory_supply"]
+    absent = {c: (c, 0.0) for c in rp.PLAN_INPUTS if c not in by_product} | {"has_delivery_last_6m": ("has_delivery_last_6m", False)}
+    dense = m.dense(m.exact(), {"quantity": ("quantity", 0.0), **absent}).join(
+        m.products.select("scenario", "product_id", *by_product), ["scenario", "product_id"])
+    labelled = rp.labels(read_table(spark, root, "dim_product"), read_table(spark, root, "dim_distributor"), dense)
+    path = rp.write_plan_csv(labelled, new_work_folder(spark, "plan-inputs"), inputs=tuple(rp.PLAN_INPUTS))
+    if not rp.csv_has_bom(spark, path, "default"):
+        raise RuntimeError("exported CSV lacks the byte-order mark")
+    back = rp.read_plan_csv(spark, path, "default")
+    return back.withColumn("has_delivery_last_6m", F.col("has_delivery_last_6m").cast("boolean"))
+
+
 def plan_export_json(spark: SparkSession, root: str, snapshot_date=DEFAULT_DATE) -> DataFrame:
-    """Write the plan report as JSON and read it back."""
-    _, _, _, json_path = run_allocation(spark, root, snapshot_date)
+    """Write the plan report as JSON and read its summary back."""
+    *_, report = run_allocation(spark, root, snapshot_date)
     schema = ("status string, objective double, total_shipped double, products bigint, "
               "distributors bigint, shipments bigint")
-    return spark.read.schema(schema).json(json_path)
+    return spark.read.schema(schema).json(os.path.join(report, "summary"))
+
+
+def plan_report_shipments(spark: SparkSession, root: str, snapshot_date=DEFAULT_DATE) -> DataFrame:
+    """Write the plan report as JSON and read its list of shipments back."""
+    *_, report = run_allocation(spark, root, snapshot_date)
+    schema = "distributor_id bigint, product_id bigint, distributor string, product string, quantity double"
+    return spark.read.schema(schema).json(os.path.join(report, "shipments"))

@@ -20,6 +20,7 @@ library and no data on the driver.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -50,18 +51,62 @@ ANNEALING_PRESETS = {
 
 # ---------------------------------------------------------------- model
 
-def build_model(s: Snapshots, settings: DataFrame):
+def build_model(s: Snapshots, settings: DataFrame, by: tuple[str, ...] = ()):
     """(pairs, products) with every valid scenario's settings and rule columns attached.
 
-    ``pairs`` holds sparse pairs only; ``products`` every product of the universe."""
-    pairs = sparse_pairs(s)
-    products = product_inputs(s, pairs)
-    pairs = pairs.join(checked_broadcast(products), "product_id", "left")
+    ``pairs`` holds sparse pairs only; ``products`` every product of the universe.
+    Snapshots of many dates give one model in which ``by`` tells the dates apart."""
+    pairs = sparse_pairs(s, by)
+    products = product_inputs(s, pairs, by)
+    pairs = pairs.join(checked_broadcast(products), [*by, "product_id"], "left")
     pairs_m = rule_columns(with_settings(pairs, settings))
     products_m = product_rule_columns(with_settings(products, settings))
     return pairs_m, products_m
 
 
+@dataclass(frozen=True)
+class ProductException:
+    """How planning differs for some products.
+
+    ``products`` tells which (a condition on ``product_id``); ``settings`` replaces the scenario's
+    values for their pairs, where a weight of 0 switches a rule off; ``distributors`` (a condition on
+    ``distributor_id``) names the only ones that may receive them."""
+    name: str
+    products: Column
+    settings: dict[str, float] = field(default_factory=dict)
+    distributors: Column | None = None
+
+
+def exception_name(exceptions: list[ProductException]) -> Column:
+    """Name of the first exception that fits a row's product, else null."""
+    return F.coalesce(*[F.when(e.products, F.lit(e.name)) for e in exceptions], F.lit(None).cast("string"))
+
+
+def with_exceptions(pairs: DataFrame, exceptions: list[ProductException]) -> DataFrame:
+    """Planning pairs under exceptions for single products, the first that fits named in ``exception``.
+
+    A distributor must still have the delivery history to receive a product. What distributors off
+    the list hold and need keeps counting in the product's target. Products without an exception
+    keep everything."""
+    unknown = {s for e in exceptions for s in e.settings} - set(SETTING_COLUMNS)
+    if unknown:
+        raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
+    out = pairs.withColumn("exception", exception_name(exceptions))
+
+    def choose(column: str, own):
+        """``own(e)`` under the exception ``e``, else the column as it is."""
+        chosen = F.col(column)
+        for e in exceptions:
+            value = own(e)
+            if value is not None:
+                chosen = F.when(F.col("exception") == e.name, value).otherwise(chosen)
+        return chosen
+    out = rule_columns(out.withColumns({
+        c: choose(c, lambda e: F.lit(e.settings[c]) if c in e.settings else None) for c in SETTING_COLUMNS}))
+    return out.withColumn("eligible", choose("eligible", lambda e: None if e.distributors is None
+                                             else F.col("eligible") & e.distributors))
+
+
 def standard_terms() -> Column:
     """Pair penalty terms of the default model: demand (A - x)+, smoothing (L - x)+ and (x - U)+."""
     return F.array(

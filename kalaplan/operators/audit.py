@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kalaplan.functions.lenient import clean_text
+from kalaplan.operators.joins import checked_broadcast
 
 TRIPLE = ["factory_id", "product_id", "product_batch_no"]
 
@@ -87,18 +88,26 @@ def row_count_check(manifests: DataFrame, staging: DataFrame, batch_type: str =
                       F.coalesce(ok, F.lit(False)).alias("ok"))
 
 
+def checked_batches(ledger: DataFrame, staging: DataFrame, expected_type: str) -> DataFrame:
+    """Batches that reconciliation looks at: all staged ones and the ledger's runs of the expected type."""
+    return (staging.select("batch_id")
+                   .union(ledger.where(F.col("batch_type") == expected_type).select("batch_id")).distinct())
+
+
 def batch_reconcile(ledger: DataFrame, manifests: DataFrame, staging: DataFrame,
                     expected_type: str = "FACTORY_INVENTORY", publishing: bool = True,
-                    query: str = "factory_stock_extract", expected_fingerprint: str | None = None) -> DataFrame:
+                    query: str = "factory_stock_extract", expected_fingerprint: str | None = None,
+                    check_fingerprint: bool = True) -> DataFrame:
     """Every (batch_id, reason) where ledger, manifest and staging disagree.
 
     Checked batches: those in staging plus ledger runs of the expected type.
     Reasons: unknown_batch, wrong_type, manifest_type, hash_changed,
     staging_count (any manifest's row count) and (when publishing) no_staging. A run
-    that knows its own ``expected_fingerprint`` is held to that one."""
+    that knows its own ``expected_fingerprint`` is held to that one; without
+    ``check_fingerprint``, as in a later publish that has no run settings to compare
+    with, hash_changed is not looked for."""
     counts = staging_counts(staging)
-    checked = (counts.select("batch_id")
-               .union(ledger.where(F.col("batch_type") == expected_type).select("batch_id")).distinct())
+    checked = checked_batches(ledger, counts, expected_type)
     fps = extract_fingerprints(manifests, query).join(counts, "batch_id", "left")
     if expected_fingerprint is not None:
         fps = fps.withColumn("matches", F.col("extract_query_hash") == expected_fingerprint)
@@ -115,12 +124,31 @@ def batch_reconcile(ledger: DataFrame, manifests: DataFrame, staging: DataFrame,
         F.when(F.col("_known").isNotNull() & (F.coalesce(F.col("_ledger_type"), F.lit("")) != expected_type),
                F.lit("wrong_type")),
         F.when(F.col("_mt") == 1, F.lit("manifest_type")),
-        F.when(F.col("_hc") == 1, F.lit("hash_changed")),
+        F.when(F.lit(check_fingerprint) & (F.col("_hc") == 1), F.lit("hash_changed")),
         F.when(F.col("_sc") == 1, F.lit("staging_count")),
         F.when(F.lit(publishing) & (staged == 0), F.lit("no_staging")))
     return (j.select("batch_id", F.explode(F.array_compact(reasons)).alias("reason")))
 
 
+def backlog_decisions(ledger: DataFrame, manifests: DataFrame, staging: DataFrame,
+                      expected_type: str = "FACTORY_INVENTORY") -> DataFrame:
+    """What becomes of each staged or recorded batch when the whole backlog is published.
+
+    ``blocked`` with its ``reasons`` when reconciliation finds any or no staged row has a date;
+    of the others with the same newest date the largest batch id is ``published`` and the rest
+    ``superseded``. One row per batch with ``snapshot_date``, its newest staged date."""
+    found = batch_reconcile(ledger, manifests, staging, expected_type, check_fingerprint=False)
+    reasons = found.groupBy("batch_id").agg(F.array_sort(F.collect_set("reason")).alias("reasons"))
+    dates = staging.groupBy("batch_id").agg(F.max("as_of_datetime").alias("snapshot_date"))
+    batches = (checked_batches(ledger, staging, expected_type).join(dates, "batch_id", "left")
+               .join(reasons, "batch_id", "left"))
+    passes = F.col("reasons").isNull() & F.col("snapshot_date").isNotNull()
+    last = F.max(F.when(passes, F.col("batch_id"))).over(Window.partitionBy("snapshot_date"))
+    decision = F.when(~passes, "blocked").when(F.col("batch_id") == last, "published").otherwise("superseded")
+    return batches.select("batch_id", "snapshot_date", decision.alias("decision"),
+                          F.coalesce("reasons", F.array().cast("array<string>")).alias("reasons"))
+
+
 # ---------------------------------------------------------------- profiles
 
 def staging_profile(staging: DataFrame) -> DataFrame:
@@ -232,18 +260,24 @@ def top_differences(diff: DataFrame, n: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), *TRIPLE, "qty_a", "qty_b", "delta")
 
 
+def high_water_marks(staging: DataFrame) -> DataFrame:
+    """Per batch, the newest date that all earlier batches had staged (``mark``, null for the first), and its rows.
+
+    The running maximum is a window over one row per batch, however many rows are staged."""
+    per_batch = staging.groupBy("batch_id").agg(F.max("as_of_datetime").alias("_max"), F.count(F.lit(1)).alias("rows"))
+    w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    return per_batch.select("batch_id", F.max("_max").over(w).alias("mark"), "rows")
+
+
 def late_rows_audit(staging: DataFrame) -> DataFrame:
     """Rows an incremental high-water mark would skip: for each batch, the rows
     dated on or before the newest date of all earlier batches.
 
-    Staging is first reduced to one row per (batch, day); the running mark is a
-    window over the per-batch maxima (one row per batch)."""
+    Staging is first reduced to one row per (batch, day)."""
     per_day = staging.groupBy("batch_id", "as_of_datetime").agg(
         F.count(F.lit(1)).alias("n"), F.sum("on_hand_qty").alias("q"))
-    per_batch = per_day.groupBy("batch_id").agg(F.max("as_of_datetime").alias("_max"), F.sum("n").alias("rows"))
-    w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.withColumn("mark", F.max("_max").over(w)).select("batch_id", "mark", "rows")
-    late = (per_day.join(F.broadcast(marks.select("batch_id", "mark")), "batch_id")
+    marks = high_water_marks(staging)
+    late = (per_day.join(checked_broadcast(marks.select("batch_id", "mark")), "batch_id")
                    .where(F.col("as_of_datetime") <= F.col("mark"))
                    .groupBy("batch_id").agg(F.sum("n").alias("late_rows"), F.sum("q").alias("late_qty")))
     return (marks.join(late, "batch_id", "left")

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kalaplan.functions.jalali import month6, shift_yyyymm
+from kalaplan.functions.jalali import month6, month_first_day, shift_yyyymm
 from kalaplan.functions.lenient import clean_text, lenient_date, lenient_int, lenient_plain_int
 from kalaplan.functions.numeric import mean_half_up
 from kalaplan.functions.text import (STATUS_RECEIVED, factory_from_filename, keys_overlap,
@@ -207,6 +207,34 @@ def delivery_stats(kept: DataFrame, snapshot_yyyymm: int, months: int = 6) -> Da
                       (F.col("_n") > 0).alias("has_delivery_last_6m"))
 
 
+def delivery_stats_by_month(kept: DataFrame, yyyymms: list[int], months: int = 6) -> DataFrame:
+    """:func:`delivery_stats` for many snapshot months in one job, told apart by ``snapshot_date``,
+    the first day of each month.
+
+    Deliveries are first summed per pair and month. A pair's months then fit one short array,
+    from which every requested snapshot takes those of its window. Every pair with kept rows
+    gets a row in every snapshot."""
+    month = month6(F.col("month"))
+    index = (F.floor(month / 100) * 12 + F.pmod(month, F.lit(100))).cast("int")
+    monthly = (kept.where(month.isNotNull()).groupBy("product_id", "distributor_id", index.alias("index"))
+                   .agg(F.sum("delivered_quantity").alias("sum"), F.count("delivered_quantity").alias("n")))
+    pairs = monthly.groupBy("product_id", "distributor_id").agg(
+        F.collect_list(F.struct("index", "sum", "n")).alias("history"))
+    wanted = F.array(*[F.struct(F.lit(month_first_day(m)).alias("date"), F.lit(m // 100 * 12 + m % 100).alias("index"))
+                       for m in yyyymms])
+    rows = pairs.withColumn("snapshot", F.explode(wanted))
+    inside = F.filter("history", lambda h: (h["index"] <= F.col("snapshot.index"))
+                      & (h["index"] > F.col("snapshot.index") - months))
+    zero = F.lit(0).cast("long")
+    rows = rows.withColumn("inside", inside).withColumns({
+        "sum": F.aggregate("inside", zero, lambda total, h: total + h["sum"]),
+        "n": F.aggregate("inside", zero, lambda total, h: total + h["n"])})
+    return rows.select(F.col("snapshot.date").alias("snapshot_date"), "product_id", "distributor_id",
+                       F.coalesce(mean_half_up(F.col("sum"), F.col("n")),
+                                  F.lit(0).cast("decimal(18,4)")).alias("delivered_qty_ma_6"),
+                       (F.col("n") > 0).alias("has_delivery_last_6m"))
+
+
 def kept_delivery_rows(cells: DataFrame, products: DataFrame, distributors: DataFrame,
                        six_digit_month: bool = True) -> DataFrame:
     """Received, resolved rows with product and distributor ids.

@@ -88,11 +88,11 @@ def rolling_sales_scope(src: DataFrame, snapshot_date, mode: str = "rolling", mo
     return _on_date(src, rolling_window_start(snapshot_date, months), snapshot_date)
 
 
-def monthly_targets(src: DataFrame, jalali_year: int) -> DataFrame:
-    """Target per (product, year, month) for one Jalali year; month is not validated."""
+def monthly_targets(src: DataFrame, *jalali_years: int) -> DataFrame:
+    """Target per (product, year, month) for the given Jalali years; month is not validated."""
     return (src.where(F.col("product_id").isNotNull() & F.col("year").isNotNull()
                       & F.col("month").isNotNull() & F.col("target_quantity").isNotNull()
-                      & (F.col("year") == jalali_year))
+                      & F.col("year").isin(*jalali_years))
                .groupBy("product_id", "year", "month")
                .agg(F.sum("target_quantity").alias("target_quantity")))
 

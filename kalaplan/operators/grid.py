@@ -45,42 +45,46 @@ def entity_universe(s: Snapshots) -> DataFrame:
     return d.unionByName(p)
 
 
-def sparse_pairs(s: Snapshots) -> DataFrame:
-    """Pairs mentioned by a pair-level snapshot, with their pair inputs (0/false when absent)."""
+def sparse_pairs(s: Snapshots, by: tuple[str, ...] = ()) -> DataFrame:
+    """Pairs mentioned by a pair-level snapshot, with their pair inputs (0/false when absent).
+
+    Snapshots of many dates share one frame each and carry the columns ``by`` that tell them apart."""
+    keys = [*by, *PAIR]
     nd = F.lit(None).cast("double")
-    stock = s.distributor_stock.select(*PAIR, F.col("on_hand_qty").cast("double").alias("distributor_inventory"),
+    stock = s.distributor_stock.select(*keys, F.col("on_hand_qty").cast("double").alias("distributor_inventory"),
                                        nd.alias("sales_ma_3"), nd.alias("sales_ma_6"), nd.alias("sales_mtd"),
                                        nd.alias("delivery_ma_6"), F.lit(None).cast("boolean").alias("has_delivery_last_6m"))
-    sales = s.sales.select(*PAIR, nd.alias("distributor_inventory"),
+    sales = s.sales.select(*keys, nd.alias("distributor_inventory"),
                            F.col("sales_ma_3").cast("double").alias("sales_ma_3"),
                            F.col("sales_ma_6").cast("double").alias("sales_ma_6"),
                            F.col("sales_mtd").cast("double").alias("sales_mtd"),
                            nd.alias("delivery_ma_6"), F.lit(None).cast("boolean").alias("has_delivery_last_6m"))
-    deliv = s.deliveries.select(*PAIR, nd.alias("distributor_inventory"), nd.alias("sales_ma_3"),
+    deliv = s.deliveries.select(*keys, nd.alias("distributor_inventory"), nd.alias("sales_ma_3"),
                                 nd.alias("sales_ma_6"), nd.alias("sales_mtd"),
                                 F.col("delivered_qty_ma_6").cast("double").alias("delivery_ma_6"),
                                 F.col("has_delivery_last_6m").alias("has_delivery_last_6m"))
     return (stock.unionByName(sales).unionByName(deliv)
-            .groupBy(*PAIR)
+            .groupBy(*keys)
             .agg(*[F.coalesce(F.max(c), F.lit(0.0)).alias(c) for c in PAIR_VALUES],
                  F.coalesce(F.max("has_delivery_last_6m"), F.lit(False)).alias("has_delivery_last_6m")))
 
 
-def product_inputs(s: Snapshots, pairs: DataFrame) -> DataFrame:
+def product_inputs(s: Snapshots, pairs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Every product of the universe with supply, target and its pairs' stock and MTD totals."""
+    keys = [*by, "product_id"]
     nd = F.lit(None).cast("double")
-    supply = s.factory_stock.select("product_id", F.col("on_hand_qty").cast("double").alias("factory_supply"),
+    supply = s.factory_stock.select(*keys, F.col("on_hand_qty").cast("double").alias("factory_supply"),
                                     nd.alias("target_units"), nd.alias("stock_total"), nd.alias("mtd_total"))
-    target = s.target.groupBy("product_id").agg(F.sum("target_quantity").cast("double").alias("target_units"))
-    target = target.select("product_id", nd.alias("factory_supply"), "target_units",
+    target = s.target.groupBy(*keys).agg(F.sum("target_quantity").cast("double").alias("target_units"))
+    target = target.select(*keys, nd.alias("factory_supply"), "target_units",
                            nd.alias("stock_total"), nd.alias("mtd_total"))
-    totals = (pairs.groupBy("product_id")
+    totals = (pairs.groupBy(*keys)
                    .agg(F.sum("distributor_inventory").alias("stock_total"), F.sum("sales_mtd").alias("mtd_total"))
-                   .select("product_id", nd.alias("factory_supply"), nd.alias("target_units"),
+                   .select(*keys, nd.alias("factory_supply"), nd.alias("target_units"),
                            "stock_total", "mtd_total"))
     return (supply.unionByName(target).unionByName(totals)
             .where(F.col("product_id").isNotNull())
-            .groupBy("product_id")
+            .groupBy(*keys)
             .agg(*[F.coalesce(F.max(c), F.lit(0.0)).alias(c)
                    for c in ("factory_supply", "target_units", "stock_total", "mtd_total")]))
 
@@ -93,9 +97,10 @@ def dense_grid(pairs: DataFrame, products: DataFrame, defaults: dict | None = No
     """Every distributor x product of the universe, pair values left-joined (missing -> default).
 
     The grid is the Cartesian product of the two id universes, which are
-    bounded by the dimension sizes, not by fact volume; the distributor list
-    is broadcast behind a size check."""
-    dists = checked_broadcast(distributor_universe(pairs), max_rows=1_000_000)
+    bounded by the dimension sizes, not by fact volume. The distributors' ids, eight
+    bytes each, are the factor by which the result outgrows the products, so they are
+    small wherever the grid can be written at all, and every task gets them whole."""
+    dists = F.broadcast(distributor_universe(pairs))
     skeleton = products.select("product_id").crossJoin(dists)
     grid = skeleton.join(pairs.drop(*[c for c in products.columns if c != "product_id" and c in pairs.columns]),
                          PAIR, "left")

@@ -19,21 +19,14 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def checked_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES,
-                      max_rows: int | None = None) -> DataFrame:
-    """Hint ``df`` for broadcast only when it is known to be small.
-
-    First the optimizer's size estimate is used (file sizes scaled by
-    projections and filters; no job is run). Frames without a usable estimate
-    (aggregates are estimated conservatively, driver-built frames not at all)
-    can be given ``max_rows``: their rows are then counted, stopping at
-    ``max_rows + 1``, and the hint is set only under the bound. Otherwise the
-    frame is returned unhinted: the planner picks a shuffled join, and adaptive
-    execution can still switch to a broadcast once the real size is known.
+def checked_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Hint ``df`` for broadcast only when the optimizer's size estimate is small.
+
+    The estimate is file sizes scaled by projections and filters; no job is run.
+    Otherwise the frame is returned unhinted: the planner picks a shuffled join, and
+    adaptive execution can still switch to a broadcast once the real size is known.
     """
     size = estimated_bytes(df)
     if size is not None and size <= max_bytes:
         return F.broadcast(df)
-    if max_rows is not None and df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
     return df

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kalaplan.functions.numeric import pos
-from kalaplan.operators.joins import checked_broadcast
 
 SETTING_COLUMNS = ["coverage_ratio", "target_coverage_ratio", "sales_window", "delivery_lower",
                    "delivery_upper", "weight_demand", "weight_target_units", "weight_smoothing",
@@ -99,10 +98,11 @@ def resolve_scenarios(overrides: DataFrame) -> DataFrame:
 def with_settings(pairs: DataFrame, settings: DataFrame) -> DataFrame:
     """Attach every valid scenario's settings to every pair (scenario becomes part of the key).
 
-    The settings table has one row per requested scenario; it is broadcast
-    behind a size check, so the pairs are never shuffled for this step."""
+    The settings table has one short row per requested scenario, and the result holds the
+    pairs once for each of them, so the settings are small wherever the result can be
+    stored; every task gets them whole and the pairs are not shuffled."""
     valid = settings.where(F.col("valid")).select("scenario", *SETTING_COLUMNS)
-    return pairs.crossJoin(checked_broadcast(valid, max_rows=10_000))
+    return pairs.crossJoin(F.broadcast(valid))
 
 
 def rule_columns(pairs: DataFrame) -> DataFrame:

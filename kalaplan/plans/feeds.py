@@ -27,7 +27,7 @@ from typing import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kalaplan.functions.jalali import date_parts, month6
+from kalaplan.functions.jalali import date_parts, month6, month_first_day
 from kalaplan.operators import audit as au
 from kalaplan.operators import deliveries as dl
 from kalaplan.operators import extract as ex
@@ -52,7 +52,8 @@ class FeedSpec:
 
 def fingerprint_text(batch_type: str, query: str, since, snapshot_date, single_date: bool = False) -> str:
     """Lower-case hex SHA-256 of the newline-joined extract description; the same
-    value :func:`kalaplan.operators.audit.fingerprint` computes as a column."""
+    value :func:`kalaplan.operators.audit.fingerprint` computes as a column for recorded
+    manifests."""
     parts = [batch_type, query, since.isoformat() if since else "", snapshot_date.isoformat(),
              str(bool(single_date))]
     return hashlib.sha256("\n".join(parts).encode("utf-8")).hexdigest()
@@ -165,35 +166,55 @@ def refuse_disagreement(store: PlanningStore, spec: FeedSpec, batch_id: int, fin
         raise RefusedError(f"batch {batch_id} not published: {', '.join(sorted(r['reason'] for r in found))}")
 
 
-def run_feed(store: PlanningStore, root: str, feed: str, snapshot_date, stop_after: str | None = None,
+def usable_extract(store: PlanningStore, spec: FeedSpec, batch_id: int, fingerprint: str,
+                   source: DataFrame) -> DataFrame | None:
+    """The batch's saved extract, if it still describes the source; None where it must be taken (again).
+
+    It does when its manifest is complete and right and the source has as many rows now as then."""
+    try:
+        extract = store.load_extract(batch_id, spec.batch_type, fingerprint)
+    except RefusedError:
+        return None
+    taken = store.latest_manifest(batch_id, spec.batch_type)["source_row_count"]
+    return extract if source.count() == taken else None
+
+
+def run_feed(store: PlanningStore, root: str, feed: str, snapshot_date=None,
              batch_id: int | None = None, projection: Callable[[DataFrame], DataFrame] | None = None,
-             raise_errors: bool = False) -> FeedResult:
+             raise_errors: bool = False, extract_only: bool = False, load_only: bool = False,
+             force_extract: bool = False, month: int | None = None) -> FeedResult:
     """Run one feed for ``snapshot_date``.
 
-    ``stop_after="extract"`` saves the extract and leaves the run RUNNING;
-    calling again with that ``batch_id`` resumes from the saved extract when its
-    manifest is complete and matches, and otherwise extracts again.
+    A run goes on from the extract that its ``batch_id`` saved earlier, if there is one that still
+    fits the source, and gives it up once it has been loaded.
+
+    ``extract_only`` saves the extract and leaves the run RUNNING, to be finished by another call
+    with its batch id. ``load_only`` stages and publishes a saved extract without reading the
+    source, and is refused without one. ``force_extract`` takes a new extract in any case.
     ``projection`` replaces the standard staging projection (a user's own
-    ``DataFrame -> DataFrame`` applied to the extract before staging)."""
+    ``DataFrame -> DataFrame`` applied to the extract before staging). ``month``, a Jalali
+    ``yyyymm``, overrides the date with that month's first day."""
+    if load_only and (extract_only or force_extract):
+        raise ValueError("load_only uses a saved extract, so it cannot be combined with taking one")
     spark = store.spark
     spec = FEEDS[feed]
-    d = _as_date(snapshot_date)
+    d = _as_date(snapshot_date) if month is None else month_first_day(month)
     fp = fingerprint_text(spec.batch_type, spec.query, None, d, False)
-    resuming = batch_id is not None
+    resuming = batch_id is not None and store.batch_status(batch_id) is not None
     if not resuming:
-        batch_id = store.start_batch(spec.batch_type)
+        batch_id = store.start_batch(spec.batch_type, batch_id=batch_id)
     try:
         extract = None
-        if resuming:
-            try:
-                extract = store.load_extract(batch_id, spec.batch_type, fp)
-            except RefusedError:
-                extract = None
+        if load_only:
+            extract = store.load_extract(batch_id, spec.batch_type, fp)
+        elif force_extract:
+            store.discard_extract(batch_id, spec.batch_type)
+        elif resuming:
+            extract = usable_extract(store, spec, batch_id, fp, spec.extract(spark, root, d))
         if extract is None:
-            fresh = spec.extract(spark, root, d)
-            store.save_extract(batch_id, spec.batch_type, fresh, fp)
+            store.save_extract(batch_id, spec.batch_type, spec.extract(spark, root, d), fp)
             extract = store.load_extract(batch_id, spec.batch_type, fp)
-        if stop_after == "extract":
+        if extract_only:
             return FeedResult(feed, batch_id, "RUNNING", 0)
         rows = projection(extract) if projection is not None else extract
         expected = rows.count()
@@ -209,13 +230,15 @@ def run_feed(store: PlanningStore, root: str, feed: str, snapshot_date, stop_aft
         snap = spec.snapshot(spark, root, staged, d).withColumn("batch_id", F.lit(batch_id).cast("long"))
         counts = store.publish_snapshot(spec.name, snap, SNAPSHOT_KEYS[spec.name], spec.partition_col,
                                         spec.partition_value(d))
+        store.discard_extract(batch_id, spec.batch_type)
         store.finish_batch(batch_id, "SUCCESS")
         return FeedResult(feed, batch_id, "SUCCESS", counts["total"])
     except Exception as exc:
         store.finish_batch(batch_id, "FAILED", str(exc))
         if raise_errors:
             raise
-        return FeedResult(feed, batch_id, "FAILED", 0, str(exc))
+        refused = isinstance(exc, RefusedError)
+        return FeedResult(feed, batch_id, "REFUSED" if refused and load_only else "FAILED", 0, str(exc))
 
 
 def published(store: PlanningStore, feed: str, snapshot_date) -> DataFrame:

@@ -57,6 +57,7 @@ class PlanningStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or new_work_folder(spark, "store")
+        self._own_extracts: set[str] = set()  # folders this handle wrote, the only ones it may delete
 
     # ------------------------------------------------------------ file system
     def _fs(self, path: str):
@@ -143,6 +144,7 @@ class PlanningStore:
         self._write_manifest(batch_id, batch_type, "EXTRACTING", fingerprint, None, source_row_count,
                              extract.columns, "extract")
         path = self.path("extracts", batch_type, f"batch_id={batch_id}")
+        self._own_extracts.add(path)
         taken = Observation()
         extract.observe(taken, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
         if source_row_count is None:  # counted while writing, so the source is read once
@@ -180,6 +182,27 @@ class PlanningStore:
             raise RefusedError(f"extract of batch {batch_id} does not hold the manifest's row count")
         return df
 
+    def has_extract(self, batch_id: int, batch_type: str) -> bool:
+        """Whether a complete saved extract of the batch is there to be loaded."""
+        m = self.latest_manifest(batch_id, batch_type)
+        return m is not None and m["status"] == "EXTRACT_COMPLETE"
+
+    def discard_extract(self, batch_id: int, batch_type: str) -> None:
+        """Give up a batch's saved extract; no later load will use it.
+
+        The manifest says so from then on. The files are deleted where this handle wrote
+        them; those of an earlier session stay, unused, until the batch is extracted again."""
+        m = self.latest_manifest(batch_id, batch_type)
+        if m is None or m["status"] == "DISCARDED":
+            return
+        self._write_manifest(batch_id, batch_type, "DISCARDED", m["extract_query_hash"], m["row_count"],
+                             m["source_row_count"], m["column_names"], m["last_verified_step"])
+        path = self.path("extracts", batch_type, f"batch_id={batch_id}")
+        if path in self._own_extracts:
+            fs, p = self._fs(path)
+            fs.delete(p, True)
+            self._own_extracts.remove(path)
+
     # ------------------------------------------------------------ staging
     def write_staging(self, feed: str, rows: DataFrame, batch_id: int, source_system: str = "kalaplan",
                       source_table: str | None = None, replace_all: bool = False) -> int:
@@ -260,6 +283,29 @@ class PlanningStore:
         total = self.snapshot(name, partition_col, partition_value).count()
         return {"inserted": inserted, "updated": 0, "total": total}
 
+    def publish_snapshots(self, name: str, rows: DataFrame, keys: list[str], partition_col: str,
+                          partition_values: list) -> dict:
+        """Replace many partitions of a snapshot in one write; returns the rows of each.
+
+        As :meth:`publish_snapshot`, a duplicate key in any of them fails the publish and
+        leaves all old partitions in place. A value without rows gets an empty partition."""
+        candidate = new_work_folder(self.spark, f"candidate-{name}")
+        rows.write.mode("overwrite").parquet(candidate)
+        staged = self.spark.read.parquet(candidate)
+        if staged.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count():
+            raise RefusedError(f"snapshot {name} has a duplicate key; old snapshots kept")
+        counts = {r[0]: r["count"] for r in staged.groupBy(partition_col).count().collect()}
+        unexpected = set(counts) - set(partition_values)
+        if unexpected:
+            raise RefusedError(f"snapshot {name} has rows of {sorted(unexpected, key=str)}, which were not to be published")
+        path = self.path("snapshots", name)
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy(partition_col).parquet(path))
+        for value in partition_values:
+            if value not in counts:
+                self._replace_partition(path, partition_col, value, staged.limit(0))
+        return {value: counts.get(value, 0) for value in partition_values}
+
     def snapshot(self, name: str, partition_col: str, partition_value) -> DataFrame:
         """One partition of a snapshot (empty if it was never published)."""
         path = self.path("snapshots", name)

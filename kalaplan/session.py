@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -87,9 +89,8 @@ def reuse(df):
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-# The zipped package of each application, kept on this machine until the process ends
-# because Spark's driver serves the file to executors that start later.
-_SHIPPED: dict[str, tempfile.TemporaryDirectory] = {}
+# Applications whose executors already get the package.
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -100,7 +101,10 @@ def ship_package(spark: SparkSession) -> None:
     is zipped once per application into a local temporary file and registered
     with ``addPyFile``, which hands it to every executor (it is code, not data,
     so it needs no shared folder); call this before building any Python UDF
-    column or grouped pandas function."""
+    column or grouped pandas function.
+
+    The file stays on this machine until the process ends, because Spark's driver
+    serves it to executors that start later."""
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
@@ -108,8 +112,9 @@ def ship_package(spark: SparkSession) -> None:
 
     import kalaplan
     pkg = os.path.dirname(os.path.abspath(kalaplan.__file__))
-    folder = tempfile.TemporaryDirectory(prefix="kalaplan-code-")
-    target = os.path.join(os.path.realpath(folder.name), "kalaplan.zip")
+    folder = os.path.realpath(tempfile.mkdtemp(prefix="kalaplan-code-"))
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    target = os.path.join(folder, "kalaplan.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
         for base, _, files in os.walk(pkg):
             for f in files:
@@ -117,4 +122,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(base, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(target)
-    _SHIPPED[sc.applicationId] = folder
+    _SHIPPED.add(sc.applicationId)

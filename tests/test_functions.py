@@ -96,7 +96,11 @@ def test_package_ships_without_the_shared_folder(spark, monkeypatch):
 
     def no_local_path(spark):
         raise AssertionError("the shared folder may be one that only Spark can write")
-    monkeypatch.setattr(session, "_SHIPPED", {})
+    monkeypatch.setattr(session, "_SHIPPED", set())
     monkeypatch.setattr(session, "shared_dir", no_local_path)
     session.ship_package(spark)
     assert session._SHIPPED
+    monkeypatch.undo()
+    # tasks started after the second package was registered still find both files
+    names = spark.createDataFrame([("a",)], "n string").select(name_keys(F.col("n")).alias("k"))
+    assert names.first()["k"]["key_nfc"] == "a"
