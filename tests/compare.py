@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with a pandas frame."""
+"""Order-insensitive comparison of two tables held as pandas frames."""
 
 from __future__ import annotations
 
@@ -37,26 +37,34 @@ def norm(v):
     return v
 
 
-def _key(row):
-    return tuple((0, "") if x is None else (1, str(round(x, 6)) if isinstance(x, float) else str(x)) for x in row)
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return [tuple(norm(v) for v in r) for r in df.collect()]
-
-
-def rows_of_pandas(pdf: pd.DataFrame) -> list[tuple]:
-    return [tuple(norm(v) for v in r) for r in pdf.itertuples(index=False, name=None)]
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple], tol: float = 1e-6, label: str = "") -> None:
+def assert_same_frames(actual: pd.DataFrame, expected: pd.DataFrame, tol: float = 1e-6, label: str = "") -> None:
+    """Fail unless both hold the same rows, whatever their order, numbers within ``tol``."""
+    assert list(actual.columns) == list(expected.columns), f"{label}: columns differ"
     assert len(actual) == len(expected), f"{label}: {len(actual)} rows, expected {len(expected)}"
-    a = sorted(actual, key=_key)
-    e = sorted(expected, key=_key)
-    for i, (ra, re_) in enumerate(zip(a, e)):
-        assert len(ra) == len(re_), f"{label}: row width differs"
-        for x, y in zip(ra, re_):
-            if isinstance(x, (int, float)) and isinstance(y, (int, float)) and not isinstance(x, bool):
-                assert abs(float(x) - float(y)) <= tol * max(1.0, abs(float(y))), f"{label}: row {i}: {ra} != {re_}"
+
+    def prepared(frame: pd.DataFrame) -> pd.DataFrame:
+        out = {}
+        for name in frame.columns:
+            c = frame[name]
+            if pd.api.types.is_bool_dtype(c) or pd.api.types.is_numeric_dtype(c):
+                out[name] = c.astype("float64")
+                continue
+            known = c.dropna()
+            if len(known) and isinstance(known.iloc[0], (bool, int, float, decimal.Decimal)):
+                out[name] = c.astype("float64")
+            elif pd.api.types.is_datetime64_any_dtype(c) or (len(known) and isinstance(known.iloc[0], dt.date)):
+                out[name] = pd.to_datetime(c, utc=True).astype("datetime64[us, UTC]").astype(str)
             else:
-                assert x == y, f"{label}: row {i}: {ra} != {re_}"
+                out[name] = c.map(lambda v: str(norm(v)) if v is not None and v is not pd.NA else "").fillna("")
+        keyed = pd.DataFrame(out)
+        order = keyed.round(6).astype(str).sort_values(list(keyed.columns), kind="stable").index
+        return keyed.loc[order].reset_index(drop=True)
+    a, e = prepared(actual), prepared(expected)
+    for name in a.columns:
+        x, y = a[name], e[name]
+        if x.dtype == "float64" or y.dtype == "float64":
+            x, y = x.astype("float64"), y.astype("float64")
+            same = ((x - y).abs() <= tol * y.abs().clip(lower=1.0)) | (x.isna() & y.isna())
+        else:
+            same = x == y
+        assert same.all(), f"{label}: {name} differs:\n{a[~same].head(3)}\nexpected\n{e[~same].head(3)}"

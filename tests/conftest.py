@@ -16,7 +16,7 @@ from kalaplan.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="kalaplan-tests-")
-    s = build_session("local[4]", "kalaplan-tests", {
+    s = build_session("local[*]", "kalaplan-tests", {
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.checkpoint.dir": scratch,
