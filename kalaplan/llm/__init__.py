@@ -12,5 +12,8 @@ or written files; ``jobs`` applies them to the tables of a folder.
 ``html``           the main text of web pages
 ``licenses``       license statements by set containment
 ``repeats``        byte strings that an earlier document already holds
+``periodicity``    stretches of words that repeat with a period
+``phrases``        word sequences that hold together, per language
+``secrets``        credentials: known forms and random tokens
 ``sharding``       a uniform shuffle of all records into equal shards
 """

@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kalaplan.llm import (bpe, contamination, html, language_model, licenses, near_copies, personal_data, quality,
-                          repeats, sharding)
+from kalaplan.llm import (bpe, contamination, html, language_model, licenses, near_copies, periodicity, personal_data,
+                          phrases, quality, repeats, secrets, sharding)
 
 SHARDS = 16
+PHRASES = 2000  # phrases reported for each language
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -64,20 +65,51 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def span_places(spans: Column) -> Column:
+    """Spans as kind:start:end, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def span_count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """The personal data in every document: counts and places."""
     found = personal_data.personal_data(table(spark, root, "documents"), keep=["doc_id"])
     certain = F.filter("spans", lambda s: s["certain"])
-
-    def places(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-    def count(kind: str) -> Column:
-        return F.size(F.filter(certain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-
-    counts = [count(kind) for kind in personal_data.KINDS]
-    return found.select("row.doc_id", *counts, F.sha2(places(certain).cast("binary"), 256).alias("base_sha256"),
-                        places(F.col("spans")).alias("spans"))
+    return found.select("row.doc_id", *[span_count(certain, kind) for kind in personal_data.KINDS],
+                        F.sha2(span_places(certain).cast("binary"), 256).alias("base_sha256"),
+                        span_places(F.col("spans")).alias("spans"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """The credentials in every document: counts and places."""
+    found = secrets.secrets(table(spark, root, "documents"), keep=["doc_id"])
+    certain = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select("row.doc_id", *[span_count(certain, kind) for kind in secrets.KINDS[:-1]],
+                        F.sha2(span_places(certain).cast("binary"), 256).alias("base_sha256"),
+                        span_places(F.col("spans")).alias("spans"))
+
+
+def language_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language that hold together best."""
+    return phrases.collocations(table(spark, root, "documents"), PHRASES)
+
+
+def runs_of(docs: DataFrame) -> DataFrame:
+    """The longest run of repeated words in every document, and digests of all runs and of the text without them."""
+    found = periodicity.periodic_runs(docs, keep=["doc_id"])
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.withColumn("longest", longest)
+    period = -F.col("longest.period")
+    return found.select("row.doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+                        F.col("longest.length").alias("length"), period.alias("period"),
+                        F.floor(F.col("longest.length") * 1000 / period).cast("long").alias("exponent_milli"),
+                        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+                        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
