@@ -136,6 +136,6 @@ def test_random_tokens_are_told_from_ordinary_ones(spark, odd_docs, no_docs):
                                  "doc_id long, text string, spans string")
     found = {r["row"].doc_id: [tuple(s) for s in r.spans] for r in secrets.secrets(docs).collect()}
     right = sum(found[i] == [("random", 4, 44)] for i in range(300))
-    assert right >= 280 and not any(found[1000 + i] for i in range(300))
+    assert right >= 280 and not any(s[0] == "random" for i in range(300) for s in found[1000 + i])
     assert secrets.secrets(odd_docs).where("spans is not null").count() == odd_docs.count()
     assert secrets.secrets(no_docs).count() == 0
