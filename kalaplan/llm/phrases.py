@@ -27,7 +27,7 @@ SCALE = 2_000_000    # score of a phrase whose two parts never occur without eac
 BUDGET = 64_000_000  # bytes of leaves in a group
 PREFIXES = 4096      # classes of first words, the units that groups are made of
 BITS = 27            # size of the filter of frequent pairs: 2 ** BITS bits, whatever the input
-TEXT_BYTES = 8_000_000
+TEXT_BYTES = 3_000_000
 
 BREAK = b"\xff"      # no byte of UTF-8 text
 BREAKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", BREAK * 10)
