@@ -25,16 +25,16 @@ def shuffled_shards(docs: DataFrame, shards: int, seed: int = 17, folder: str |
     ``folder`` (a fresh one in the shared folder by default) gets one directory
     per shard; each record keeps its columns in ``row`` and has its ``slot``, its
     place in the shard from 0 without gaps. Shard sizes differ by one record at
-    most. ``docs`` is read twice and must read the same both times, as a stored
-    table does. Repeated rows and null values are records like any other; an
-    empty table gives an empty result."""
+    most. Records are numbered once and stored with their numbers, so it does not matter
+    how ``docs`` is split over tasks from one reading to the next. Repeated rows and null
+    values are records like any other; an empty table gives an empty result."""
     if shards < 1:
         raise ValueError("at least one shard is needed")
     spark = docs.sparkSession
     folder = folder or f"{new_work_folder(spark, 'shards')}/records"
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64).alias("size")).first()["size"] or 0
     buckets = int(size // bucket_bytes) + 1
-    placed = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place"))
+    placed = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place")), "numbered")
     placed = placed.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "place"), F.lit(buckets)))
 
     counts = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("records"))
@@ -51,7 +51,8 @@ def shuffled_shards(docs: DataFrame, shards: int, seed: int = 17, folder: str |
     position = F.col("start") + F.get("order", F.col("rank"))
     share, more = divmod(records, shards)  # the first shards have one record more
     edge = more * (share + 1)
-    dealt = placed.withColumn("rank", rank).join(plan, F.col("bucket") == F.col("dealt")).select(
+    # as many tasks as buckets, so that a task holds about one, however large the table is
+    dealt = placed.repartition(buckets, "bucket").withColumn("rank", rank).join(plan, F.col("bucket") == F.col("dealt")).select(
         "row", position.alias("position"))
     shard = F.when(F.col("position") < edge, F.floor(F.col("position") / (share + 1))).otherwise(
         more + F.floor((F.col("position") - edge) / max(share, 1))).cast("int")
