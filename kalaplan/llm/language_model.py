@@ -186,7 +186,8 @@ def scored(docs: DataFrame, learn_from: Column, keep: list[str] | None = None, s
     first_class = FREQUENT + 1
     rare = counts.where(~F.col("word").isin(END)).withColumn(
         "class", F.pmod(F.crc32(F.expr("substring(word, -2)")), F.lit(CLASSES)).cast("int"))
-    least = min(frequent.values(), default=0), max((w for w, n in frequent.items() if n == min(frequent.values())), default=b"")
+    fewest = min(frequent.values(), default=0)
+    least = fewest, max((w for w, n in frequent.items() if n == fewest), default=b"")
     rare = rare.where((F.col("n") < least[0]) | ((F.col("n") == least[0]) & (F.col("word") > F.lit(least[1]))))
     classes = {r["class"]: (r["n"], r["v"]) for r in rare.groupBy("class").agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect()}
