@@ -33,27 +33,46 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 MARKED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|"
                     r"disqus|footer|header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|"
                     r"related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SPREAD = 2.0  # standard deviation of the smoothing, in lines
 
 
 class Lines(HTMLParser):
-    """Collects a page's lines as [text, tags, region] while the parser reads it."""
+    """Collects a page's lines as (text, tags, region) while the parser reads it.
+
+    Parts with a telling name are kept apart at first: a name such as ``has-sidebar`` may belong to
+    the wrapper of the whole page. ``drop_marked`` drops those that hold less than half of the text."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
+        self.line_marks: list[int] = []
+        self.marks = [-1]  # the part around each named part; 0 is the page
         self.parts: list[str] = []
         self.tags = 0
-        self.open: list[tuple[str, int, bool]] = []  # tag, region, dropped
+        self.open: list[tuple[str, int, int, bool]] = []  # tag, region, named part, dropped
         self.parents = [-1]
         self.kinds = ["page"]
 
     def finish_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, self.open[-1][1] if self.open else 0))
+            region, mark = self.open[-1][1:3] if self.open else (0, 0)
+            self.lines.append((text, self.tags, region))
+            self.line_marks.append(mark)
         self.parts, self.tags = [], 0
 
+    def drop_marked(self) -> None:
+        size = np.zeros(len(self.marks))
+        for (text, _, _), mark in zip(self.lines, self.line_marks):
+            size[mark] += len(text)
+        for m in range(len(size) - 1, 0, -1):
+            size[self.marks[m]] += size[m]
+        dropped = [False] * len(size)
+        for m in range(1, len(size)):
+            dropped[m] = dropped[self.marks[m]] or size[m] < size[0] / 2
+        self.lines = [line for line, mark in zip(self.lines, self.line_marks) if not dropped[mark]]
+
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self.finish_line()
@@ -67,17 +86,29 @@ class Lines(HTMLParser):
                            {"dd", "dt"} if tag in ("dd", "dt") else set()):
                 if self.open and self.open[-1][0] in closed:
                     self.open.pop()
-        region, dropped = self.open[-1][1:] if self.open else (0, False)
-        marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+        region, mark, dropped = self.open[-1][1:] if self.open else (0, 0, False)
+        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         hidden = any(k == "hidden" or k == "style" and v and re.search(r"display\s*:\s*none", v) for k, v in attrs)
-        dropped = dropped or tag in DROPPED or hidden or (
-            tag not in ("html", "body", "article", "main") and bool(marks) and bool(MARKED.search(marks)))
+        around = [o[0] for o in self.open]
+        if tag in HEADINGS and "header" in around and self.titles(around):
+            dropped = False  # the title of an article stands in the article's own header
+        dropped = dropped or tag in DROPPED or hidden
+        if names and not dropped and tag not in ("html", "body", "article", "main", *HEADINGS) and MARKED.search(names):
+            self.marks.append(mark)
+            mark = len(self.marks) - 1
         if tag in REGIONS and not dropped:
             self.parents.append(region)
             self.kinds.append(tag)
             region = len(self.kinds) - 1
-        if tag in BLOCKS or tag in DROPPED or dropped:
-            self.open.append((tag, region, dropped))
+        if tag in BLOCKS or tag in DROPPED or dropped or mark != (self.open[-1][2] if self.open else 0):
+            self.open.append((tag, region, mark, dropped))
+
+    @staticmethod
+    def titles(around: list[str]) -> bool:
+        """Whether the innermost dropped part is a header, and lies in an article."""
+        last = max(i for i, tag in enumerate(around) if tag in DROPPED)
+        return around[last] == "header" and any(tag in ("article", "main") for tag in around[:last]) and not any(
+            tag in DROPPED for tag in around[:last])
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -94,7 +125,7 @@ class Lines(HTMLParser):
                 break
 
     def handle_data(self, data):
-        if not (self.open and self.open[-1][2]):
+        if not (self.open and self.open[-1][3]):
             self.parts.append(data)
 
 
@@ -119,6 +150,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.finish_line()
+    page.drop_marked()
     if not page.lines:
         return ""
     weight = np.zeros(len(page.kinds))
