@@ -27,19 +27,28 @@ PHRASES = [
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 ]
-# Usual statements of common licenses, matched by the share of their words: (label, statement).
+# Usual statements of common licenses, matched by the share of their words: (label, statement, words it
+# must have, words it must not have among them).
+CC = "licensed under a creative commons attribution {} 4 0 international license"
 STATEMENTS = [
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("apache-2", "licensed under the apache license version 2 0"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("gpl-2", "licensed under the gnu general public license version 2"),
-    ("gpl-3", "licensed under the gnu general public license version 3"),
-    ("lgpl", "licensed under the gnu lesser general public license"),
-    ("mpl-2", "subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
-    ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license"),
-    ("cc0", "dedicated to the public domain under creative commons zero cc0"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "", ""),
+    ("apache-2", "licensed under the apache license version 2 0", "apache 2", ""),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "", ""),
+    ("gpl", "licensed under the gnu general public license", "gnu general", "lesser affero version"),
+    ("gpl-2", "licensed under the gnu general public license version 2", "gnu 2", "lesser affero"),
+    ("gpl-3", "licensed under the gnu general public license version 3", "gnu 3", "lesser affero"),
+    ("agpl-3", "licensed under the gnu affero general public license version 3", "affero 3", ""),
+    ("lgpl", "licensed under the gnu lesser general public license", "lesser", ""),
+    ("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla 2", ""),
+    ("cc-by", CC.format(""), "attribution", "noncommercial noderivatives sharealike"),
+    ("cc-by-sa", CC.format("sharealike"), "sharealike", "noncommercial"),
+    ("cc-by-nc", CC.format("noncommercial"), "noncommercial", "noderivatives sharealike"),
+    ("cc-by-nd", CC.format("noderivatives"), "noderivatives", "noncommercial"),
+    ("cc-by-nc-sa", CC.format("noncommercial sharealike"), "noncommercial sharealike", ""),
+    ("cc-by-nc-nd", CC.format("noncommercial noderivatives"), "noncommercial noderivatives", ""),
+    ("cc0", "dedicated to the public domain under creative commons zero cc0", "", ""),
 ]
+SLICE = 256  # known words of a text that are looked through at once
 
 
 def shortest_passage(hits: Column, wanted: Column) -> Column:
@@ -51,7 +60,7 @@ def shortest_passage(hits: Column, wanted: Column) -> Column:
 
 
 def license_statements(docs: DataFrame, keep: list[str] | None = None, phrases: list[tuple[str, str]] = PHRASES,
-                       statements: list[tuple[str, str]] = STATEMENTS, threshold: float = THRESHOLD) -> DataFrame:
+                       statements: list[tuple[str, str, str, str]] = STATEMENTS, threshold: float = THRESHOLD) -> DataFrame:
     """Every document with the licenses it states.
 
     Words are runs of ASCII letters and digits (A-Z lower-cased) and non-ASCII
@@ -62,11 +71,13 @@ def license_statements(docs: DataFrame, keep: list[str] | None = None, phrases:
     (all by default) come back in ``row``. Null and empty texts state nothing; an
     empty table gives an empty result. Templates may have up to 32 words."""
     spark = docs.sparkSession
-    templates = [(i, label, text.split(), exact) for i, (label, text, exact) in enumerate(
-        [(*p, True) for p in phrases] + [(*s, False) for s in statements])]
+    templates = [(i, label, text.split(), exact, must.split(), never.split()) for i, (label, text, must, never, exact)
+                 in enumerate([(*p, "", "", True) for p in phrases] + [(*s, False) for s in statements])]
     if any(not 1 <= len(t[2]) <= HALF_BLOCK for t in templates):
         raise ValueError(f"templates have 1 to {HALF_BLOCK} words")
     vocabulary = sorted({w for t in templates for w in t[2]})
+    if any(not set(t[4]) <= set(t[2]) or not set(t[5]) <= set(vocabulary) for t in templates):
+        raise ValueError("telling words come from the statement, excluding ones from any of the statements")
     columns = docs.columns if keep is None else keep
     lowered = F.translate(F.coalesce(docs["text"], F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     base = docs.select(F.struct(*[docs[c] for c in columns]).alias("row"), F.filter(
@@ -78,7 +89,7 @@ def license_statements(docs: DataFrame, keep: list[str] | None = None, phrases:
 
     # Templates with their words from the rarest in the corpus to the most frequent.
     counts = base.select(F.explode("hits.word").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    spelled = spark.createDataFrame([(i, label, words, exact, w) for i, label, words, exact in templates
+    spelled = spark.createDataFrame([(i, label, words, exact, w) for i, label, words, exact, *_ in templates
                                      for w in sorted(set(words))],
                                     "template int, label string, phrase array<string>, exact boolean, word string")
     order = Window.orderBy("n", "word")  # as many rows as the templates have words
@@ -98,9 +109,17 @@ def license_statements(docs: DataFrame, keep: list[str] | None = None, phrases:
     near = F.array_distinct(F.flatten(F.transform(
         F.filter("hits", lambda h: h["word"].isin(rare)),
         lambda h: F.array(F.floor(h["at"] / half), F.greatest(F.floor(h["at"] / half) - 1, F.lit(0))))))
-    blocks = base.select("place", "hits", F.explode(near).alias("block"))
-    blocks = blocks.select("place", "block", F.filter("hits", lambda h: (h["at"] >= F.col("block") * half) & (
+    # A block belongs to the slice of known words in which its first one lies; as many words as a block can hold follow.
+    cut = F.explode(F.sequence(F.lit(0), F.size("hits") - 1, F.lit(SLICE)))
+    blocks = base.where(F.size("hits") > 0).select("place", "hits", cut.alias("from"))
+    blocks = blocks.select("place", F.slice("hits", F.col("from") + 1, SLICE + 2 * HALF_BLOCK).alias("hits"),
+                           F.coalesce(F.get("hits", F.col("from") - 1)["at"], F.lit(-1)).alias("before"),
+                           F.coalesce(F.get("hits", F.col("from") + SLICE)["at"], F.lit(2**31 - 1)).alias("next"))
+    blocks = blocks.select("place", "hits", "before", "next", F.explode(near).alias("block"))
+    blocks = blocks.select("place", "block", "before", "next", F.filter("hits", lambda h: (h["at"] >= F.col("block") * half) & (
         h["at"] < F.col("block") * half + 2 * half)).alias("hits"))
+    blocks = blocks.where((F.col("before") < F.col("block") * half) & (F.get("hits", F.lit(0))["at"] < F.col("next"))).drop(
+        "before", "next")
     blocks = blocks.withColumn("found", F.sort_array(F.array_distinct(F.transform("hits", lambda h: number[h["word"]]))))
     pairs = blocks.select("*", F.posexplode("found").alias("seen", "shared")).join(F.broadcast(prefixes), "shared")
     possible = (F.size("found") >= F.col("least")) & (F.least(
@@ -120,15 +139,25 @@ def license_statements(docs: DataFrame, keep: list[str] | None = None, phrases:
     matched = matched.where(~F.col("exact") | (F.size("starts") > 0)).withColumn("share", F.size("overlap") / F.size("wanted"))
     # Statements of related licenses share most of their words; the closest one names the license. It displaces
     # those that match nothing but its words or largely the same places; a block may state other licenses as well.
+    # A statement that has all matched words of another and more, such as a version, says the same more exactly.
     matched = matched.withColumn("own", F.when(~F.col("exact"), F.filter(
         F.transform("hits", lambda h: F.struct(h["at"].alias("at"), number[h["word"]].alias("rank"))),
         lambda h: F.array_contains(F.col("overlap"), h["rank"]))))
     matched = matched.withColumn("passage", shortest_passage(F.col("own"), F.col("overlap")))
     matched = matched.withColumn("spots", F.transform(F.filter("own", lambda h: (h["at"] >= F.col("passage.start")) & (
         h["at"] <= F.col("passage.start") + F.col("passage.length"))), lambda h: h["at"]))
+    # Words that tell a license must be there, and those of a related one must not stand among its own.
+    within = F.transform(F.filter("hits", lambda h: (h["at"] >= F.col("passage.start")) & (
+        h["at"] <= F.col("passage.start") + F.col("passage.length"))), lambda h: h["word"])
+    telling = spark.createDataFrame([(i, must, never) for i, *_, must, never in templates],
+                                    "template int, must array<string>, never array<string>")
+    matched = matched.withColumn("within", within).join(F.broadcast(telling), "template").where(
+        F.col("exact") | ((F.size(F.array_except("must", "within")) == 0) & ~F.arrays_overlap("never", "within")))
     matched = matched.withColumn("rivals", F.collect_list(F.struct("share", "overlap", "spots")).over(
         Window.partitionBy("place", "block", "exact")))
-    matched = matched.where(F.col("exact") | ~F.exists("rivals", lambda r: (r["share"] > F.col("share")) & (
+    matched = matched.where(F.col("exact") | ~F.exists("rivals", lambda r: (
+        (F.size(F.array_except("overlap", r["overlap"])) == 0) & (F.size(r["overlap"]) > F.size("overlap"))) | (
+        r["share"] > F.col("share")) & (
         (F.size(F.array_except("overlap", r["overlap"])) == 0)
         | (F.size(F.array_intersect("spots", r["spots"])) >= threshold * F.size("spots")))))
     labelled = stored(matched.groupBy("place").agg(
