@@ -41,8 +41,11 @@ class Items:
     def __init__(self, items: list[tuple[int, str]]):
         self.vocabulary: dict[bytes, int] = {}
         self.ids, self.texts = [], []
+        self.short: list[tuple[int, list[int]]] = []  # items without a whole sequence are looked for as they are
         for item, text in items:
             numbers = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words(text)]
+            if 0 < len(numbers) < SEED_WORDS:
+                self.short.append((item, numbers))
             if len(numbers) >= SEED_WORDS:
                 self.ids.append(item)
                 self.texts.append(np.array(numbers, np.int64))
@@ -86,6 +89,19 @@ class Items:
         return at[same], spot[same]
 
 
+def short_matches(items: Items, numbers: np.ndarray) -> list[tuple[int, int, int]]:
+    """(item_id, first word, last word) of the items of one or two words that a text holds, at their first place."""
+    found = []
+    for item, wanted in items.short:
+        starts = np.ones(max(len(numbers) - len(wanted) + 1, 0), bool)
+        for k, word in enumerate(wanted):
+            starts &= numbers[k:k + len(starts)] == word
+        if starts.any():
+            at = int(starts.argmax())
+            found.append((item, at, at + len(wanted) - 1))
+    return found
+
+
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The best local alignment's score and where in the passage it starts and ends.
 
@@ -147,9 +163,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None =
 
     A match holds ``item_id``, the alignment score as a share of the item's words,
     and the first and last matched word of the document. The kept columns (all by
-    default) come back in ``row``. Null and empty documents match nothing; items
-    that are null or shorter than three words cannot be told from chance and are
-    left out; items repeated under one id are each looked for; an empty table on
+    default) come back in ``row``. Null and empty documents match nothing, and null and
+    empty items match no document; items of one or two words match where they stand as they
+    are; items repeated under one id are each looked for; an empty table on
     either side gives no matches."""
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text")).where(
@@ -179,14 +195,17 @@ def _in_block(docs: DataFrame, items: Items, least: float, last: bool) -> DataFr
 
         def scan(text):
             numbers = np.array([number(w, 0) for w in words(text)], np.int32)
+            short = [{"item_id": i, "score": 1.0, "first_word": a, "last_word": z}
+                     for i, a, z in short_matches(index, numbers)]
             at, grams = index.find(numbers)
             if not len(at):
-                return b"", b"", b""
-            return numbers.tobytes(), at.astype(np.int32).tobytes(), grams.astype(np.int32).tobytes()
+                return b"", b"", b"", short
+            return numbers.tobytes(), at.astype(np.int32).tobytes(), grams.astype(np.int32).tobytes(), short
         return lambda texts: list(zip(*map(scan, texts)))
 
-    binary = [T.StructField(n, T.BinaryType()) for n in ("numbers", "at", "grams")]
-    scanned = stored(map_texts(docs, make, binary, ["row", "matches"] + ["text"] * (not last)), "sequences")
+    fields = [*[T.StructField(n, T.BinaryType()) for n in ("numbers", "at", "grams")],
+              T.StructField("short", T.ArrayType(MATCH))]
+    scanned = stored(map_texts(docs, make, fields, ["row", "matches"] + ["text"] * (not last)), "sequences")
 
     def held(frames):
         for frame in frames:
@@ -211,10 +230,13 @@ def _in_block(docs: DataFrame, items: Items, least: float, last: bool) -> DataFr
 
     hits = F.when(F.length("grams") > 0, look("numbers", "at", "grams")).otherwise(F.array().cast(T.ArrayType(MATCH)))
     passed = F.col("row")
-    return scanned.select(passed["row"].alias("row"), F.concat(passed["matches"], hits).alias("matches"),
+    return scanned.select(passed["row"].alias("row"), F.concat(passed["matches"], "short", hits).alias("matches"),
                           *([] if last else [passed["text"].alias("text")]))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item, with the columns they came with."""
-    return contaminated(docs, benchmark).where(F.size("matches") == 0).select("row.*")
+    """The documents that contain no benchmark item, with the columns they came with.
+
+    One or two words, such as a bare answer, are no passage: finding them does not make a document leave."""
+    passages = F.filter("matches", lambda m: m["last_word"] - m["first_word"] >= SEED_WORDS - 1)
+    return contaminated(docs, benchmark).where(F.size(passages) == 0).select("row.*")
