@@ -138,11 +138,34 @@ def test_notices_with_several_licenses(spark):
     texts = {"Licensed under the Apache License, Version 2.0. Redistribution and use in source and binary forms, "
              "with or without modifications, are permitted.": ["apache-2", "bsd"],
              gpl + "2. Parts are licensed under the Apache License, version 2.": ["apache-2", "gpl-2"],
-             gpl + "2.0": ["gpl-2"], "GNU General Public License. " + gpl + "3": ["gpl-3"]}
+             gpl + "2.0": ["gpl-2"], "GNU General Public License. " + gpl + "3": ["gpl-3"],
+             "Licensed under the GNU General Public License.": ["gpl"],
+             "Licensed under the GNU Affero General Public License, version 3": ["agpl-3"],
+             "Licensed under the GNU Lesser General Public License, version 2.1": ["lgpl"]}
+    for kind, label in (("Attribution", "cc-by"), ("Attribution-NonCommercial", "cc-by-nc"),
+                        ("Attribution-NoDerivatives", "cc-by-nd"), ("Attribution-NonCommercial-ShareAlike", "cc-by-nc-sa")):
+        texts[f"This is licensed under a Creative Commons {kind} 4.0 International License."] = [label]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     assert {r["row"]["text"]: r["labels"] for r in licenses.license_statements(docs).collect()} == texts
 
 
+def test_licenses_of_a_long_text(spark):
+    # known words throughout, with one statement near the end
+    filler = "the license of this public version " * 12_000
+    docs = spark.createDataFrame([(filler + "licensed under the Apache License, version 2.0 " + "w " * 90
+                                   + "under the MIT license",)], "text string")
+    found = licenses.license_statements(docs).first()
+    assert found["labels"] == ["apache-2", "mit"] and found["n_places"] == 2
+
+
+def test_records_that_come_in_another_order_each_time_fill_all_slots(spark):
+    docs = spark.range(1000).selectExpr("id as doc_id", "cast(id as string) as text").coalesce(2)
+    docs = docs.mapInPandas(lambda frames: (f.sample(frac=1) for f in frames), docs.schema)
+    found = sharding.shuffled_shards(docs, 3, bucket_bytes=8_000).collect()
+    assert sorted(r["row"].doc_id for r in found) == list(range(1000))
+    assert sorted((r["shard"], r["slot"]) for r in found) == [(s, i) for s in range(3) for i in range(334 - (s > 0))]
+
+
 def test_shards(odd_docs, no_docs, spark, tmp_path):
     stored = odd_docs.unionByName(odd_docs.where("doc_id < 7"))
     stored.write.parquet(str(tmp_path / "docs"))

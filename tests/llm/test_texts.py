@@ -100,6 +100,19 @@ def test_page_text(spark):
     assert html.page_texts(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "no-sidebar", "comments-open", "with-footer", "header-fixed"])
+def test_names_on_the_wrapper_of_a_page_do_not_empty_it(name):
+    wrapped = PAGE.replace("<article>", f'<div class="{name}"><article>').replace("</article>", "</article></div>")
+    assert html.main_text(wrapped) == html.main_text(PAGE)
+
+
+def test_title_in_the_header_of_an_article():
+    text = prose(7, 60)
+    page = (f"<body><header><h1>Site</h1></header><article><header><h1>The <b>title</b></h1><p>By someone</p></header>"
+            f'<p>{text}</p><div class="comments"><h2>Replies</h2><p>{prose(8, 20)}</p></div></article></body>')
+    assert html.main_text(page) == f"The title\n{text}"
+
+
 def test_page_text_from_several_regions():
     def part(tag, seed, n):
         texts = [prose(seed + i, 60) for i in range(n)]
@@ -116,7 +129,8 @@ def test_page_text_from_several_regions():
 
 
 def test_benchmark_leaks(odd_docs, no_docs, spark):
-    items = [(1, prose(40, 30)), (2, prose(41, 50)), (3, None), (None, "a b c d"), (4, "a b"), (2, prose(41, 50))]
+    items = [(1, prose(40, 30)), (2, prose(41, 50)), (3, None), (None, "a b c d"), (4, "One, two!"), (5, "two one"),
+             (2, prose(41, 50))]
     edited = prose(41, 50).split()
     edited[7::9] = ["changed"] * len(edited[7::9])
     rows = [(60, prose(50, 300) + " " + prose(40, 30).upper() + ", " + prose(51, 300)), (61, prose(52, 90) + " " + " ".join(edited)),
@@ -125,7 +139,7 @@ def test_benchmark_leaks(odd_docs, no_docs, spark):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = {r["row"]["doc_id"]: {m["item_id"]: m for m in r["matches"]} for r in contamination.contaminated(docs, benchmark).collect()
              if r["matches"]}
-    assert {k: set(v) for k, v in found.items()} == {60: {1}, 61: {2}}
+    assert {k: set(v) for k, v in found.items()} == {60: {1}, 61: {2}, 9: {4}}
     assert (found[60][1]["score"], found[60][1]["first_word"], found[60][1]["last_word"]) == (1.0, 300, 329)
     assert contamination.without_benchmark(docs, benchmark).count() == docs.count() - 2
     assert contamination.contaminated(no_docs, benchmark).count() == 0
@@ -162,6 +176,15 @@ def test_personal_data(odd_docs, no_docs, spark, root):
     assert personal_data.personal_data(no_docs).count() == 0
 
 
+def test_few_texts_are_searched_like_many(spark):
+    # made-up numbers, among them an address part of more digits than Python converts
+    texts = ["Call +1 (212) 555-0100 4111111111111111 now", "1.2.3." + "9" * 5000, "1.2.3." + "0" * 5000 + "4"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    spans = {r["row"].doc_id: [(s["kind"], s["start"], s["end"]) for s in r["spans"]]
+             for r in personal_data.personal_data(docs).collect()}
+    assert spans == {0: [("card", 23, 39), ("phone", 5, 22)], 1: [], 2: [("ip", 0, 5007)]}
+
+
 def test_trained_selector_finds_joined_numbers(spark, data_dir):
     # A phone number directly followed by a card number, both made up, matches neither pattern.
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.1", "documents.parquet")).select("doc_id", "text")
