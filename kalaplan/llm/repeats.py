@@ -1,15 +1,18 @@
 """Byte strings that an earlier document already holds.
 
 Finds every 50-byte string that also starts in a document with a smaller id, as a
-suffix array cut off after 50 bytes would, without sorting all suffixes. Positions
-are sampled by a difference cover: for any two places in any two texts there is a
-small shift at which both are sampled. Sampled suffixes get names by their first
-20 bytes; suffixes with equal names are neighbours in the sorted order. Only
-starts from which such a neighbour can be reached may match over 50 bytes; these
-remaining suffixes are named in turn by their first 50 bytes and compared.
-
-Names are 64-bit hashes, since only equality of prefixes matters. Equal texts are
-reduced to one before anything else, so a large group of copies costs one text.
+suffix array cut off after 50 bytes would, without sorting all suffixes of all
+texts. Every 50-byte string is represented by the smallest name among its 20-byte
+strings, so equal strings always have the same representative:
+
+1. The representatives of each text, one place in sixteen, are sorted and compared
+   with those of other texts. Only strings whose representative another text also
+   has can repeat. Names are short here: a false match only leaves more to compare.
+2. The remaining strings travel as pieces of text, neighbours with the same
+   representative in one piece. Per bucket of representatives the suffixes of the
+   pieces are sorted by their first 50 bytes, and neighbours are compared byte by byte.
+
+Both steps move packed arrays instead of a row for each place.
 """
 
 from __future__ import annotations
@@ -24,9 +27,12 @@ from kalaplan.llm.storage import stored
 from kalaplan.session import ship_package
 
 LENGTH = 50
-PERIOD = 31
-COVER = np.isin(np.arange(PERIOD), [0, 1, 3, 8, 12, 18])  # every difference modulo 31 occurs between two of these
-SAMPLED = LENGTH - PERIOD + 1
+PART = 20
+SLICE = 1_000_000
+CHUNK_BYTES = 8_000_000
+BUCKET_BYTES = 16_000_000
+COMMON = 100_000
+ZSTD = "zstd"
 
 
 def names(text: np.ndarray, length: int) -> np.ndarray:
@@ -46,46 +52,197 @@ def names(text: np.ndarray, length: int) -> np.ndarray:
     return joined(length - size, len(text) - length + 1).view(np.int64)
 
 
-def _named(batches, candidates: bool):
-    """Rows (name, doc_id, place, at) of each text's sampled suffixes, or of those its marked samples leave open."""
+def pieces(text: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring 50-byte strings with one representative: the first's place, their number and the representative.
+
+    A representative is its bucket in the upper half and 32 bits of its name in the lower."""
+    found = []
+    for at in range(0, len(text) - LENGTH + 1, SLICE):
+        low, size = names(text[at:at + SLICE + LENGTH - 1], PART), 1
+        span = LENGTH - PART + 1
+        while 2 * size <= span:
+            low, size = np.minimum(low[:-size], low[size:]), 2 * size
+        low = np.minimum(low[:size - span], low[span - size:])
+        first = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
+        low = low[first]
+        found.append((first + at, np.diff(np.append(first, min(SLICE, len(text) - LENGTH + 1 - at))),
+                      ((low >> 32) % buckets << 32) | (low & 0xFFFFFFFF)))
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
+def _by_bucket(bucket: np.ndarray):
+    """The places of each bucket's entries, in their order."""
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.flatnonzero(np.diff(bucket[order])) + 1
+    return [(int(bucket[part[0]]), part) for part in np.split(order, cuts) if len(part)]
+
+
+def _chunks(batches):
+    """Lists of (row's other columns, text bytes) with a few megabytes of text each."""
+    chunk, size = [], 0
     for batch in batches:
         for i in range(len(batch)):
-            text = np.frombuffer((batch.column("text")[i].as_py() or "").encode(), np.uint8)
-            if candidates:
-                marks = np.zeros(len(text) + 1, np.int64)
-                at = np.array(batch.column("marked")[i].as_py(), np.int64)
-                np.add.at(marks, np.maximum(at - PERIOD + 1, 0), 1)
-                np.add.at(marks, at + 1, -1)
-                name = names(text, LENGTH)
-                places = np.flatnonzero(np.cumsum(marks)[:len(name)] > 0)
-            else:
-                name = names(text, SAMPLED) if len(text) >= LENGTH else np.zeros(0, np.int64)
-                places = np.flatnonzero(COVER[np.arange(len(name)) % PERIOD])
-            for k in range(0, len(places), 200_000):
-                part = places[k:k + 200_000]
-                same = [pa.repeat(batch.column(c)[i], len(part)) for c in ("doc_id", "place")]
-                yield pa.record_batch([pa.array(name[part]), *same, pa.array(part.astype(np.int32))],
-                                      names=["name", "doc_id", "place", "at"])
-
-
-NAMED = "name long, doc_id long, place long, at int"
-
-
-def repeated_starts(texts: DataFrame) -> DataFrame:
-    """``place, starts``: where 50-byte strings start that also start in a text with a smaller ``doc_id``.
-
-    ``texts`` (doc_id, place, text) has distinct places and texts."""
+            text = np.frombuffer(batch.column("text")[i].as_py().encode(), np.uint8)
+            chunk.append(({c: batch.column(c)[i].as_py() for c in batch.schema.names if c != "text"}, text))
+            size += len(text)
+            if size >= CHUNK_BYTES:
+                yield chunk
+                chunk, size = [], 0
+    if chunk:
+        yield chunk
+
+
+ASKED = "bucket int, text_key array<long>, n array<int>, names binary"
+OPEN = "text_key long, names array<long>"
+
+
+def _asked(batches, buckets: int):
+    for chunk in _chunks(batches):
+        found = [np.unique(pieces(text, buckets)[2]) for _, text in chunk]
+        keys = np.array([row["text_key"] for row, _ in chunk], np.int64)
+        owner, name = np.repeat(np.arange(len(chunk)), [len(f) for f in found]), np.concatenate(found)
+        for bucket, part in _by_bucket(name >> 32):
+            owners, n = np.unique(owner[part], return_counts=True)
+            yield pa.record_batch([pa.array([bucket], pa.int32()), pa.array([keys[owners]], pa.list_(pa.int64())),
+                                   pa.array([n], pa.list_(pa.int32())), pa.array([name[part].astype(np.uint32).tobytes()])],
+                                  names=["bucket", "text_key", "n", "names"])
+
+
+def _flat(table: pa.Table, column: str) -> np.ndarray:
+    return table.column(column).combine_chunks().flatten().to_numpy(zero_copy_only=False)
+
+
+def _lists(owner: np.ndarray, values: np.ndarray, kind: pa.DataType) -> tuple[np.ndarray, pa.Array]:
+    """Distinct owners (sorted on input) and the list of each one's values."""
+    first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else np.zeros(0, np.int64)
+    return first, pa.ListArray.from_arrays(pa.array(np.append(first, len(owner)), pa.int32()), pa.array(values, kind))
+
+
+def shared_names(table: pa.Table, common: int = COMMON) -> pa.Table:
+    """Per text the representatives of one bucket that other texts have too: twice the name, plus 1 for very common ones."""
+    name = np.concatenate([np.frombuffer(b.as_py(), np.uint32) for b in table.column("names")])
+    owner = np.repeat(_flat(table, "text_key"), _flat(table, "n"))
+    order = np.lexsort((owner, name))
+    name, owner = name[order], owner[order]
+    first = np.flatnonzero(np.append(True, name[1:] != name[:-1]))
+    size = np.diff(np.append(first, len(name)))
+    held = np.repeat(owner[first] != owner[first + size - 1], size)
+    value = ((table.column("bucket")[0].as_py() << 32) + name.astype(np.int64)) * 2 + np.repeat(size > common, size)
+    owner, value = owner[held], value[held]
+    order = np.argsort(owner, kind="stable")
+    first, lists = _lists(owner[order], value[order], pa.int64())
+    return pa.table({"text_key": pa.array(owner[order][first], pa.int64()), "names": lists})
+
+
+PACKED = "bucket int, text_key array<long>, doc_id array<long>, n array<int>, at array<int>, size array<int>, bytes binary"
+REPEATED = "text_key long, doc_id long, ranges array<int>"
+
+
+def _open_pieces(text: np.ndarray, shared: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place, number of strings and bucket of the pieces to compare.
+
+    A very common representative would fill its bucket, so its strings go one by one to buckets of their own names."""
+    at, size, name = pieces(text, buckets)
+    alone = np.isin(2 * name + 1, shared)
+    some = np.isin(2 * name, shared)
+    start, n = at[alone], size[alone]
+    each = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+    own = np.array([names(text[i:i + LENGTH], LENGTH)[0] for i in each], np.int64) % buckets
+    return (np.concatenate([at[some], each]), np.concatenate([size[some], np.ones(len(each), np.int64)]),
+            np.concatenate([name[some] >> 32, own]))
+
+
+def _packed(batches, buckets: int):
+    codec = pa.Codec(ZSTD)
+    for chunk in _chunks(batches):
+        found = [_open_pieces(text, np.array(row["names"], np.int64), buckets) for row, text in chunk]
+        owner = np.repeat(np.arange(len(chunk)), [len(f[0]) for f in found])
+        at, size, bucket = (np.concatenate(part) for part in zip(*found))
+        keys, ids = (np.array([row[c] for row, _ in chunk], np.int64) for c in ("text_key", "doc_id"))
+        for b, part in _by_bucket(bucket):
+            owners, n = np.unique(owner[part], return_counts=True)
+            data = b"".join([chunk[o][1][a:a + s + LENGTH - 1].tobytes() for o, a, s in
+                             zip(owner[part].tolist(), at[part].tolist(), size[part].tolist())])
+            lists = [pa.array([v], pa.list_(k)) for v, k in ((keys[owners], pa.int64()), (ids[owners], pa.int64()),
+                     (n, pa.int32()), (at[part], pa.int32()), (size[part], pa.int32()))]
+            yield pa.record_batch([pa.array([b], pa.int32()), *lists, pa.array([codec.compress(data, asbytes=True)])],
+                                  names=["bucket", "text_key", "doc_id", "n", "at", "size", "bytes"])
+
+
+def _sorted_places(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal 50-byte strings together, and whether each differs from its neighbour before.
+
+    Strings are sorted by name and neighbours compared by their bytes; where different strings share a name, these are
+    sorted by their bytes."""
+    name = np.empty(len(places), np.int64)
+    for at in range(0, len(data), SLICE):
+        low, high = np.searchsorted(places, [at, at + SLICE])
+        name[low:high] = names(data[at:at + SLICE + LENGTH - 1], LENGTH)[places[low:high] - at]
+    order = np.argsort(name, kind="stable")
+    name = name[order]
+    text = np.lib.stride_tricks.sliding_window_view(data, LENGTH)
+
+    def differs(at: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.zeros(0, bool), *[
+            (text[places[order[part]]] != text[places[order[part - 1]]]).any(axis=1)
+            for part in np.split(at, range(SLICE // 4, len(at), SLICE // 4))]])
+
+    new = np.append(True, name[1:] != name[:-1])
+    same = np.flatnonzero(~new)
+    for value in np.unique(name[same[differs(same)]]):
+        low, high = np.searchsorted(name, value), np.searchsorted(name, value, "right")
+        order[low:high] = sorted(order[low:high], key=lambda i: data[places[i]:places[i] + LENGTH].tobytes())
+        new[low + 1:high] = differs(np.arange(low + 1, high))
+    return order, new
+
+
+def repeated_ranges(table: pa.Table) -> pa.Table:
+    """Per text the byte ranges (start, end, start, end, ...) covered by strings of one bucket that a smaller id has too."""
+    codec = pa.Codec(ZSTD)
+    at, size = _flat(table, "at").astype(np.int64), _flat(table, "size").astype(np.int64)
+    piece_owner = np.repeat(np.arange(len(_flat(table, "n"))), _flat(table, "n"))
+    row_bytes = [int((s := np.array(r.as_py())).sum() + len(s) * (LENGTH - 1)) for r in table.column("size")]
+    data = np.frombuffer(b"".join(codec.decompress(b.as_py(), n, asbytes=True)
+                                  for b, n in zip(table.column("bytes"), row_bytes)), np.uint8)
+    piece = np.repeat(np.arange(len(at)), size)
+    within = np.arange(len(piece)) - np.repeat(np.cumsum(size) - size, size)
+    order, new = _sorted_places(data, np.arange(len(piece)) + piece * (LENGTH - 1))
+    doc = _flat(table, "doc_id")[piece_owner[piece]][order]
+    first = np.flatnonzero(new)
+    repeated = np.zeros(len(piece) + 1, bool)
+    repeated[order] = doc > np.repeat(np.minimum.reduceat(doc, first), np.diff(np.append(first, len(doc))))
+    starts = np.flatnonzero(repeated[:-1] & ((within == 0) | ~np.append(False, repeated[:-2])))
+    ends = np.flatnonzero(repeated[:-1] & (np.append(within[1:] == 0, True) | ~repeated[1:]))
+    owner = piece_owner[piece[starts]]
+    by_owner = np.argsort(owner, kind="stable")
+    ranges = np.stack([at[piece[starts]] + within[starts], at[piece[ends]] + within[ends] + LENGTH], axis=1)[by_owner]
+    owner = np.repeat(owner[by_owner], 2)
+    first, lists = _lists(owner, ranges.ravel(), pa.int32())
+    return pa.table({"text_key": pa.array(_flat(table, "text_key")[owner[first]], pa.int64()),
+                     "doc_id": pa.array(_flat(table, "doc_id")[owner[first]], pa.int64()), "ranges": lists})
+
+
+def repeats(texts: DataFrame, common: int = COMMON) -> DataFrame:
+    """``text_key, doc_id, ranges``: the parts of each text that a text with a smaller ``doc_id`` has too.
+
+    ``texts`` has ``doc_id``, ``text`` (50 bytes or more) and ``text_key``, equal for equal texts. Of equal texts only
+    the one with the smallest id is looked at. Strings whose representative more than ``common`` texts have are spread
+    over all buckets."""
     ship_package(texts.sparkSession)
-    samples = texts.mapInArrow(lambda b: _named(b, False), NAMED)
-    shared = samples.groupBy("name").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where(
-        "low < high").select("name")
-    marked = samples.join(shared, "name", "left_semi").groupBy("place").agg(F.collect_list("at").alias("marked"))
-    rest = stored(texts.join(marked, "place").mapInArrow(lambda b: _named(b, True), NAMED), "suffixes")
-    first = rest.groupBy("name").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    return rest.join(first, "name").where("doc_id > low").groupBy("place").agg(F.collect_list("at").alias("starts"))
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = 1 + total // BUCKET_BYTES
+    shared = texts.select("text_key", "text").mapInArrow(lambda b: _asked(b, buckets), ASKED).groupBy(
+        "bucket").applyInArrow(lambda t: shared_names(t, common), OPEN)
+    firsts = texts.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
+    left = stored(shared.groupBy("text_key").agg(F.flatten(F.collect_list("names")).alias("names")).join(
+        firsts, "text_key"), "shared")
+    found = texts.join(left, ["text_key", "doc_id"]).mapInArrow(lambda b: _packed(b, buckets), PACKED).groupBy(
+        "bucket").applyInArrow(repeated_ranges, REPEATED)
+    return firsts.join(found.groupBy("text_key", "doc_id").agg(F.flatten(F.collect_list("ranges")).alias("ranges")),
+                       ["text_key", "doc_id"], "left")
 
 
-def without_repeats(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def without_repeats(docs: DataFrame, keep: list[str] | None = None, common: int = COMMON) -> DataFrame:
     """Every document without the bytes that an earlier document already holds.
 
     A byte goes if a 50-byte string covering it also starts in a document with a
@@ -94,20 +251,19 @@ def without_repeats(docs: DataFrame, keep: list[str] | None = None) -> DataFrame
     The kept columns (all by default) come back in ``row``. Of equal texts the one
     with the smallest id stays; rows that repeat an id are treated alike; a row
     without an id neither loses bytes nor takes them from others. Null and empty
-    texts are empty; an empty table gives an empty result."""
+    texts are empty; an empty table gives an empty result. ``docs`` is read several
+    times, so store it first where it is costly to compute. ``common`` is as in ``repeats``."""
     columns = docs.columns if keep is None else keep
     text = F.coalesce(docs["text"], F.lit(""))
-    rows = stored(docs.select(F.struct(*[docs[c] for c in columns]).alias("row"), docs["doc_id"].cast("long").alias("doc_id"),
-                              text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest"),
-                              F.monotonically_increasing_id().alias("place")), "texts")
-    best = rows.where("doc_id is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "place")).alias("best"))
-    texts = rows.join(best.select("best.place"), "place", "left_semi").select("doc_id", "place", "text")
-    known = best.select("digest", F.col("best.doc_id").alias("first"), F.col("best.place").alias("place")).join(
-        repeated_starts(texts), "place", "left").drop("place")
-    whole = F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))
-    joined = rows.join(known, "digest", "left").select(
-        F.struct("row", "doc_id", whole.alias("copy"), F.when(F.col("doc_id").isNotNull() & ~whole, F.col("starts")
-                                                             ).alias("starts")).alias("packed"), "text")
+    rows = docs.select(F.struct(*[docs[c] for c in columns]).alias("row"), docs["doc_id"].cast("long").alias("doc_id"),
+                       text.alias("text"), F.xxhash64(text).alias("text_key"))
+    long_enough = F.octet_length("text") >= LENGTH
+    texts = rows.where(long_enough & F.col("doc_id").isNotNull()).select("doc_id", "text_key", "text")
+    known = repeats(texts, common).select("text_key", "doc_id", "ranges", F.lit(True).alias("first"))
+    whole = long_enough & F.col("doc_id").isNotNull() & F.col("first").isNull()
+    joined = rows.join(known, ["text_key", "doc_id"], "left").select(
+        F.struct("row", F.when(whole, F.array(F.lit(0), F.octet_length("text"))).otherwise(F.col("ranges")).alias("ranges")
+                 ).alias("packed"), "text")
     return _cut(joined)
 
 
@@ -119,17 +275,13 @@ def _cut(joined: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
+            packed = batch.column(0)
             for i in range(len(batch)):
-                packed = batch.column(0)
                 data = np.frombuffer(batch.column(1)[i].as_py().encode(), np.uint8)
                 gone = np.zeros(len(data) + 1, np.int64)
-                if packed.field("copy")[i].as_py():
-                    at = np.zeros(int(len(data) >= LENGTH), np.int64)
-                    size = len(data)
-                else:
-                    at, size = np.array(packed.field("starts")[i].as_py() or [], np.int64), LENGTH
-                np.add.at(gone, at, 1)
-                np.add.at(gone, at + size, -1)
+                ranges = np.array(packed.field("ranges")[i].as_py() or [], np.int64)
+                np.add.at(gone, ranges[::2], 1)
+                np.add.at(gone, ranges[1::2], -1)
                 cut = np.cumsum(gone)[:len(data)] > 0
                 yield pa.RecordBatch.from_arrays(
                     [packed.field("row").slice(i, 1), pa.array([len(data)]), pa.array([int(cut.sum())]),

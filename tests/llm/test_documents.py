@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -93,7 +94,8 @@ def test_components_of_chains_and_stars(spark):
     assert found == {**{i: 100 for i in range(100, 141)}, **{i: 5 for i in range(5, 60)}, 199: 199, 200: 199}
 
 
-def test_repeated_bytes(odd_docs, no_docs, spark):
+@pytest.mark.parametrize("common", [repeats.COMMON, 1])
+def test_repeated_bytes(odd_docs, no_docs, spark, common):
     shared = "".join(chr(97 + i * i % 26) for i in range(49))
     rows = [(30, "x" + shared + "yz" + shared, "a"), (31, "q" + shared + "y" + shared, "a"), (32, shared + "w", "b"), (32, "z" * 120, "b"),
             (33, "z" * 60, "b")]
@@ -103,7 +105,7 @@ def test_repeated_bytes(odd_docs, no_docs, spark):
         data = (r.text or "").encode()
         for i in range(len(data) - 49 if r.doc_id is not None else 0):
             first[data[i:i + 50]] = min(first.get(data[i:i + 50], r.doc_id), r.doc_id)
-    for r in repeats.without_repeats(docs).collect():
+    for r in repeats.without_repeats(docs, common=common).collect():
         data, doc = (r["row"]["text"] or "").encode(), r["row"]["doc_id"]
         gone = np.zeros(len(data), bool)
         for i in range(len(data) - 49 if doc is not None else 0):
@@ -115,6 +117,19 @@ def test_repeated_bytes(odd_docs, no_docs, spark):
     assert repeats.without_repeats(no_docs).count() == 0
 
 
+def test_different_strings_with_one_name_are_told_apart(monkeypatch):
+    monkeypatch.setattr(repeats, "names", lambda text, length: np.zeros(max(len(text) - length + 1, 0), np.int64))
+    a, b, c = (bytes([x]) * 25 + bytes(range(40)) for x in (65, 66, 67))
+    data = np.frombuffer(a + b + a + c + b, np.uint8)
+    places = np.concatenate([np.arange(16) + 65 * i for i in range(5)])
+    order, new = repeats._sorted_places(data, places)
+    groups = {}
+    for i, group in zip(order, np.cumsum(new)):
+        groups.setdefault(group, set()).add(bytes(data[places[i]:places[i] + 50]))
+    assert all(len(g) == 1 for g in groups.values())
+    assert len(groups) == len({bytes(data[p:p + 50]) for p in places})
+
+
 def test_licenses(odd_docs, no_docs, spark):
     texts = ["Released under the MIT License. And under the\nMIT license!", "Apache License, Version 2.0", "CC BY-NC 4.0",
              "w " * 61 + "under the MIT License", "the mit under license", "This work is licensed under the GNU General Public License, version 3",
