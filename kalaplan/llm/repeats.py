@@ -93,7 +93,7 @@ def _chunks(batches):
 
 
 ASKED = "bucket int, text_key array<long>, n array<int>, names binary"
-OPEN = "text_key long, names array<long>"
+OPEN = "text_key long, name long"
 
 
 def _asked(batches, buckets: int):
@@ -112,14 +112,9 @@ def _flat(table: pa.Table, column: str) -> np.ndarray:
     return table.column(column).combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
 
-def _lists(owner: np.ndarray, values: np.ndarray, kind: pa.DataType) -> tuple[np.ndarray, pa.Array]:
-    """Distinct owners (sorted on input) and the list of each one's values."""
-    first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else np.zeros(0, np.int64)
-    return first, pa.ListArray.from_arrays(pa.array(np.append(first, len(owner)), pa.int32()), pa.array(values, kind))
-
-
 def shared_names(table: pa.Table, common: int = COMMON) -> pa.Table:
-    """Per text the representatives of one bucket that other texts have too: twice the name, plus 1 for very common ones."""
+    """The representatives of one bucket that several texts have, a row for each text: twice the name, plus 1 for very
+    common ones."""
     name = np.concatenate([np.frombuffer(b.as_py(), np.uint32) for b in table.column("names")])
     owner = np.repeat(_flat(table, "text_key"), _flat(table, "n"))
     order = np.lexsort((owner, name))
@@ -128,14 +123,11 @@ def shared_names(table: pa.Table, common: int = COMMON) -> pa.Table:
     size = np.diff(np.append(first, len(name)))
     held = np.repeat(owner[first] != owner[first + size - 1], size)
     value = ((table.column("bucket")[0].as_py() << 32) + name.astype(np.int64)) * 2 + np.repeat(size > common, size)
-    owner, value = owner[held], value[held]
-    order = np.argsort(owner, kind="stable")
-    first, lists = _lists(owner[order], value[order], pa.int64())
-    return pa.table({"text_key": pa.array(owner[order][first], pa.int64()), "names": lists})
+    return pa.table({"text_key": owner[held], "name": value[held]})
 
 
 PACKED = "bucket int, text_key array<long>, doc_id array<long>, n array<int>, at array<int>, size array<int>, bytes binary"
-REPEATED = "text_key long, doc_id long, ranges array<int>"
+REPEATED = "text_key long, doc_id long, start int, end int"
 
 
 def _open_pieces(text: np.ndarray, shared: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -197,7 +189,7 @@ def _sorted_places(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np
 
 
 def repeated_ranges(table: pa.Table) -> pa.Table:
-    """Per text the byte ranges (start, end, start, end, ...) covered by strings of one bucket that a smaller id has too."""
+    """The byte ranges of each text covered by strings of one bucket that a smaller id has too."""
     codec = pa.Codec(ZSTD)
     at, size = _flat(table, "at").astype(np.int64), _flat(table, "size").astype(np.int64)
     piece_owner = np.repeat(np.arange(len(_flat(table, "n"))), _flat(table, "n"))
@@ -214,16 +206,13 @@ def repeated_ranges(table: pa.Table) -> pa.Table:
     starts = np.flatnonzero(repeated[:-1] & ((within == 0) | ~np.append(False, repeated[:-2])))
     ends = np.flatnonzero(repeated[:-1] & (np.append(within[1:] == 0, True) | ~repeated[1:]))
     owner = piece_owner[piece[starts]]
-    by_owner = np.argsort(owner, kind="stable")
-    ranges = np.stack([at[piece[starts]] + within[starts], at[piece[ends]] + within[ends] + LENGTH], axis=1)[by_owner]
-    owner = np.repeat(owner[by_owner], 2)
-    first, lists = _lists(owner, ranges.ravel(), pa.int32())
-    return pa.table({"text_key": pa.array(_flat(table, "text_key")[owner[first]], pa.int64()),
-                     "doc_id": pa.array(_flat(table, "doc_id")[owner[first]], pa.int64()), "ranges": lists})
+    return pa.table({"text_key": _flat(table, "text_key")[owner], "doc_id": _flat(table, "doc_id")[owner],
+                     "start": (at[piece[starts]] + within[starts]).astype(np.int32),
+                     "end": (at[piece[ends]] + within[ends] + LENGTH).astype(np.int32)})
 
 
 def repeats(texts: DataFrame, common: int = COMMON) -> DataFrame:
-    """``text_key, doc_id, ranges``: the parts of each text that a text with a smaller ``doc_id`` has too.
+    """``text_key, doc_id, starts, ends``: the parts of each text that a text with a smaller ``doc_id`` has too.
 
     ``texts`` has ``doc_id``, ``text`` (50 bytes or more) and ``text_key``, equal for equal texts. Of equal texts only
     the one with the smallest id is looked at. Strings whose representative more than ``common`` texts have are spread
@@ -234,12 +223,13 @@ def repeats(texts: DataFrame, common: int = COMMON) -> DataFrame:
     shared = texts.select("text_key", "text").mapInArrow(lambda b: _asked(b, buckets), ASKED).groupBy(
         "bucket").applyInArrow(lambda t: shared_names(t, common), OPEN)
     firsts = texts.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
-    left = stored(shared.groupBy("text_key").agg(F.flatten(F.collect_list("names")).alias("names")).join(
+    left = stored(shared.groupBy("text_key").agg(F.collect_list("name").alias("names")).join(
         firsts, "text_key"), "shared")
     found = texts.join(left, ["text_key", "doc_id"]).mapInArrow(lambda b: _packed(b, buckets), PACKED).groupBy(
         "bucket").applyInArrow(repeated_ranges, REPEATED)
-    return firsts.join(found.groupBy("text_key", "doc_id").agg(F.flatten(F.collect_list("ranges")).alias("ranges")),
-                       ["text_key", "doc_id"], "left")
+    ranges = found.groupBy("text_key", "doc_id").agg(F.collect_list("start").alias("starts"),
+                                                     F.collect_list("end").alias("ends"))
+    return firsts.join(ranges, ["text_key", "doc_id"], "left")
 
 
 def without_repeats(docs: DataFrame, keep: list[str] | None = None, common: int = COMMON) -> DataFrame:
@@ -259,11 +249,11 @@ def without_repeats(docs: DataFrame, keep: list[str] | None = None, common: int
                        text.alias("text"), F.xxhash64(text).alias("text_key"))
     long_enough = F.octet_length("text") >= LENGTH
     texts = rows.where(long_enough & F.col("doc_id").isNotNull()).select("doc_id", "text_key", "text")
-    known = repeats(texts, common).select("text_key", "doc_id", "ranges", F.lit(True).alias("first"))
+    known = repeats(texts, common).withColumn("first", F.lit(True))
     whole = long_enough & F.col("doc_id").isNotNull() & F.col("first").isNull()
     joined = rows.join(known, ["text_key", "doc_id"], "left").select(
-        F.struct("row", F.when(whole, F.array(F.lit(0), F.octet_length("text"))).otherwise(F.col("ranges")).alias("ranges")
-                 ).alias("packed"), "text")
+        F.struct("row", F.when(whole, F.array(F.lit(0))).otherwise(F.col("starts")).alias("starts"),
+                 F.when(whole, F.array(F.octet_length("text"))).otherwise(F.col("ends")).alias("ends")).alias("packed"), "text")
     return _cut(joined)
 
 
@@ -279,9 +269,8 @@ def _cut(joined: DataFrame) -> DataFrame:
             for i in range(len(batch)):
                 data = np.frombuffer(batch.column(1)[i].as_py().encode(), np.uint8)
                 gone = np.zeros(len(data) + 1, np.int64)
-                ranges = np.array(packed.field("ranges")[i].as_py() or [], np.int64)
-                np.add.at(gone, ranges[::2], 1)
-                np.add.at(gone, ranges[1::2], -1)
+                np.add.at(gone, np.array(packed.field("starts")[i].as_py() or [], np.int64), 1)
+                np.add.at(gone, np.array(packed.field("ends")[i].as_py() or [], np.int64), -1)
                 cut = np.cumsum(gone)[:len(data)] > 0
                 yield pa.RecordBatch.from_arrays(
                     [packed.field("row").slice(i, 1), pa.array([len(data)]), pa.array([int(cut.sum())]),
