@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kalaplan.functions.jalali import calendar, date_parts, month_first_day, next_month, next_month_start
 from kalaplan.functions.numeric import pos
-from kalaplan.jobs.params import HISTORY_MONTHS
+from kalaplan.jobs.params import HISTORY_MONTHS, NOT_SHIPPED
 from kalaplan.operators import allocate as al
 from kalaplan.operators import audit as au
 from kalaplan.operators import extract as ex
@@ -27,7 +27,6 @@ from kalaplan.session import materialize, new_work_folder
 from kalaplan.sources.tables import read_table
 
 PAIR = ["distributor_id", "product_id"]
-NOT_SHIPPED = 1e-6  # planned quantities up to this count as nothing
 
 
 def jalali_calendar(spark: SparkSession, root: str) -> DataFrame:

@@ -9,3 +9,6 @@ DEFAULT_DATE = dt.date(2025, 3, 10)
 
 # Jalali months that history jobs cover.
 HISTORY_MONTHS = tuple(months_through(140201, 140312))
+
+# Planned quantities up to this count as nothing.
+NOT_SHIPPED = 1e-6
