@@ -14,8 +14,10 @@ from kalaplan.functions.text import factory_from_filename as factory_col
 from kalaplan.functions.text import name_keys
 from kalaplan.jobs.params import DEFAULT_DATE
 from kalaplan.operators import deliveries as dl
-from kalaplan.session import new_work_folder
+from kalaplan.plans.store import PlanningStore
+from kalaplan.session import materialize, new_work_folder
 from kalaplan.sources.tables import read_table
+from kalaplan.sources.workbooks import with_table_sizes
 
 
 def _t(spark, root, name):
@@ -43,9 +45,23 @@ def conform_columns(spark: SparkSession, root: str) -> DataFrame:
     return dl.conform_columns(_t(spark, root, "delivery_cells"))
 
 
-def drop_empty_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Rows in and kept per file; a file with nothing kept is marked failed."""
-    return dl.empty_row_report(_t(spark, root, "delivery_cells")).select("source_file", "rows_in", "rows_kept")
+def delivery_reconcile(spark: SparkSession, root: str, store: PlanningStore | None = None) -> DataFrame:
+    """Loaded rows of each delivery file against those its workbooks hold.
+
+    Workbooks that can't be read are written to the store's ``unreadable_workbooks`` table."""
+    store = store or PlanningStore(spark)
+    workbooks = materialize(with_table_sizes(_t(spark, root, "delivery_workbooks").select(
+        "workbook_id", "file_name", "content")))
+    store.write_table("unreadable_workbooks", workbooks.where(F.col("error").isNotNull()).drop("tables"))
+    return dl.reconcile_files(_t(spark, root, "delivery_cells"), workbooks)
+
+
+def drop_empty_rows(spark: SparkSession, root: str, store: PlanningStore | None = None) -> DataFrame:
+    """Rows in and kept per file; files with nothing kept have failed and are written to ``failed_files``."""
+    store = store or PlanningStore(spark)
+    report = materialize(dl.empty_row_report(_t(spark, root, "delivery_cells")))
+    store.write_table("failed_files", report.where("failed").drop("failed"))
+    return report.select("source_file", "rows_in", "rows_kept")
 
 
 def type_delivery_rows(spark: SparkSession, root: str) -> DataFrame:

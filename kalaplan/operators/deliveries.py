@@ -49,8 +49,8 @@ def archive_scan(members: DataFrame, pattern: str = r"(?i)\.xlsx$",
                            factory_from_filename(F.col("file_name")).alias("factory")))
 
 
-def match_factory_table(workbooks: DataFrame) -> DataFrame:
-    """The first table (in workbook order) whose name matches the file's factory.
+def with_factory_table(workbooks: DataFrame) -> DataFrame:
+    """Add ``table_name``: the first of ``table_names`` (in workbook order) that matches the ``factory``.
 
     Names compare by their comparison keys (see :func:`name_key_lists`); a match
     is equality or containment in either direction. The first match wins, not
@@ -62,7 +62,12 @@ def match_factory_table(workbooks: DataFrame) -> DataFrame:
     fkeys = F.try_element_at(F.col("_keys"), F.lit(1))
     hits = F.filter(entries, lambda e: keys_overlap(e["keys"], fkeys))
     first = F.when(F.col("factory").isNotNull(), F.try_element_at(hits, F.lit(1))["name"])
-    return keyed.select("member_path", "file_name", "factory", first.alias("table_name"))
+    return keyed.withColumn("table_name", first).drop("_keys")
+
+
+def match_factory_table(workbooks: DataFrame) -> DataFrame:
+    """The factory and its table for each workbook of the archive."""
+    return with_factory_table(workbooks).select("member_path", "file_name", "factory", "table_name")
 
 
 def counted_files(members: DataFrame) -> DataFrame:
@@ -97,6 +102,27 @@ def file_completeness(cells: DataFrame, members: DataFrame) -> DataFrame:
         F.coalesce("loaded_rows", F.lit(0)).cast("long").alias("loaded_rows"))
 
 
+def reconcile_files(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """Loaded rows of each delivery file against the rows of its factory's table.
+
+    ``workbooks`` has ``file_name``, ``tables`` (name, rows) and ``error`` per workbook; several
+    workbooks of one name are one file. ``workbook_rows`` is null where they can't be counted."""
+    named = workbooks.withColumns({"factory": factory_from_filename(F.col("file_name")),
+                                   "table_names": F.col("tables.name")})
+    counted = with_factory_table(named).withColumn(
+        "table", F.try_element_at(F.filter("tables", lambda t: t["name"] == F.col("table_name")), F.lit(1)))
+    files = counted.groupBy("file_name").agg(
+        F.count_if(F.col("error").isNotNull()).alias("unreadable"), F.count_if(F.col("table").isNull()).alias("without"),
+        F.sum("table.rows").alias("rows"))
+    loaded = cells.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("loaded_rows"))
+    both = loaded.join(files, "file_name", "full").withColumn("loaded_rows", F.coalesce("loaded_rows", F.lit(0).cast("long")))
+    state = (F.when(F.col("unreadable").isNull(), "missing").when(F.col("unreadable") > 0, "unreadable")
+              .when(F.col("without") > 0, "no_table").when(F.col("rows") == F.col("loaded_rows"), "equal")
+              .otherwise("differs"))
+    return both.select("file_name", "loaded_rows", F.when(F.col("without") == 0, F.col("rows")).alias("workbook_rows"),
+                       state.alias("state"))
+
+
 # ---------------------------------------------------------------- row side
 
 def conform_columns(df: DataFrame, expected: list[str] = DELIVERY_COLUMNS,

@@ -143,6 +143,36 @@ def decode_tables(path: str, content: bytes, table: str | None = None) -> list[d
     return out
 
 
+def table_sizes(content: bytes) -> list[tuple[str, int]]:
+    """Name and rows below the header of every named table, in sheet order; cells are not kept."""
+    sizes = []
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        for _, sheet_path in _sheets(z):
+            rels = _rels(z, sheet_path)
+            for part in ET.fromstring(z.read(sheet_path)).iterfind("m:tableParts/m:tablePart", NS):
+                table = ET.fromstring(z.read(rels[part.get(R_ID)]))
+                _, header, _, last = _ref_range(table.get("ref"))
+                sizes.append((table.get("name") or table.get("displayName"), last - header))
+    return sizes
+
+
+def with_table_sizes(workbooks: DataFrame) -> DataFrame:
+    """Replace ``content`` by ``tables``, an array of (name, rows), or the ``error`` that kept it from being read.
+
+    One call opens one workbook, so a task holds a few of them at a time however many there are."""
+    @F.udf("struct<tables: array<struct<name: string, rows: bigint>>, error: string>")
+    def sizes(content):
+        if content is None:
+            return None, "no content"
+        try:
+            return table_sizes(bytes(content)), None
+        except Exception as exc:  # a broken workbook is reported, whatever is wrong with it
+            return None, f"{type(exc).__name__}: {exc}"
+
+    ship_package(workbooks.sparkSession)
+    return workbooks.withColumn("read", sizes("content")).drop("content").select("*", "read.*").drop("read")
+
+
 def decode_sheet(path: str, content: bytes, sheet: str | None = None, header_row: int = 1,
                  min_rows: int = 1) -> list[dict]:
     """Rows below ``header_row`` of a worksheet (the first one by default)."""
