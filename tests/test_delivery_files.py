@@ -66,6 +66,13 @@ def test_long_sheets_are_decoded_a_few_rows_at_a_time():
         assert peak < 8_000_000
 
 
+def test_tables_keep_rows_that_the_sheet_leaves_out():
+    book = workbook(numbered_rows([2, 3, 5, 9]), some="B2:C6")
+    assert [(r["row_no"], r["header"], r["cells"]) for r in decode_tables("some.xlsx", book)] == [
+        (n, ["2", "2"], cells) for n, cells in enumerate([["3"] * 2, [None] * 2, ["5"] * 2, [None] * 2], 1)]
+    assert [(r["row_no"], r["cells"][0]) for r in decode_sheet("some.xlsx", book, header_row=3)] == [(2, "5"), (6, "9")]
+
+
 def test_unreadable_workbooks_are_reported(spark, root):
     store = PlanningStore(spark)
     states = {r.file_name: r.state for r in deliveries.delivery_reconcile(spark, root, store).collect()}
