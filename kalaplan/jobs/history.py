@@ -73,13 +73,12 @@ def monthly_plans(spark: SparkSession, root: str, months: list[int]) -> tuple[Da
     Plans are independent: what one ships is not in a later month's stock. They are written one
     partition a month, with every pair that stock, sales or deliveries mention."""
     snapshots = inputs.monthly_snapshots(spark, root, months)
-    pairs, products = al.build_model(snapshots, ru.settings_frame(spark), by=("snapshot_month",))
-    pairs, products = materialize(pairs), materialize(products.select("snapshot_month", "product_id"))
+    pairs, products = al.build_model(snapshots, ru.settings_frame(spark), by=("snapshot_month",), keep=materialize)
     plan = al.exact_allocation(pairs, keys=("snapshot_month",))
     folder = os.path.join(new_work_folder(spark, "monthly-plans"), "plans")
     (plan.select("snapshot_month", *PAIR, "quantity", "distributor_inventory")
          .write.partitionBy("snapshot_month").parquet(folder))
-    return spark.read.parquet(folder), products
+    return spark.read.parquet(folder), products.select("snapshot_month", "product_id")
 
 
 def plan_history(spark: SparkSession, root: str, months: tuple[int, ...] = HISTORY_MONTHS) -> DataFrame:

@@ -14,6 +14,9 @@ from kalaplan.operators.stock import rebuilt_history
 from kalaplan.plans.backlog import publish_backlog
 from kalaplan.plans.feeds import run_feed
 from kalaplan.plans.store import MANIFEST_SCHEMA, PlanningStore
+from kalaplan.operators.sales import sales_snapshots
+from kalaplan.plans.inputs import month_ends
+from kalaplan.sources.tables import read_table
 
 STAGED = "batch_id long, factory_id long, product_id long, product_batch_no string, as_of_datetime date, on_hand_qty long"
 
@@ -114,3 +117,10 @@ def test_plan_backtest_never_lends_one_distributors_stock_to_another(spark, root
     found = {r.product_id: list(r)[2:] for r in history.plan_backtest(spark, root, MONTHS[:1]).collect()}
     assert found.keys() == expected.keys() and any(v[3] > v[4] for v in found.values())
     assert all(found[p] == pytest.approx(expected[p]) for p in found)
+
+
+def test_months_are_worked_out_once_for_each_sales_line(spark, root):
+    sales = read_table(spark, root, "src_sales")
+    plan = sales_snapshots(sales, month_ends([140310, 140311]))._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("12053" in line for line in filters)  # the calendar's days in 33 years
