@@ -7,6 +7,8 @@ month as part of every key, so each source is read once.
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,11 +106,14 @@ def plan_backtest(spark: SparkSession, root: str, months: tuple[int, ...] = HIST
     planned = plans.select("snapshot_month", *PAIR, F.col("quantity").alias("shipped"),
                            F.col("distributor_inventory").alias("stock"), none.alias("sold"))
     # a sale in month m + 1 is what the plan of month m is held against
-    monthly = sl.monthly_sales(ex.kept_sales(read_table(spark, root, "src_sales")))
+    # (chosen by day, because a condition on the month would work it out twice for every line)
+    following = [next_month(m) for m in months]
+    in_time = reduce(or_, [F.col("as_of_datetime").between(month_first_day(m), end)
+                           for m, end in zip(following, inputs.month_ends(following))])
+    monthly = sl.monthly_sales(ex.kept_sales(read_table(spark, root, "src_sales")).where(in_time))
     planned_for = F.create_map(*[F.lit(v) for m in months for v in (
         month_first_day(next_month(m)), month_first_day(m))])
     sold = (monthly.withColumn("snapshot_month", F.try_element_at(planned_for, F.col("month_start")))
-                   .where(F.col("snapshot_month").isNotNull())
                    .select("snapshot_month", *PAIR, none.alias("shipped"), none.alias("stock"),
                            pos(F.col("monthly_sales").cast("double")).alias("sold")))
     pairs = planned.unionByName(sold).groupBy("snapshot_month", *PAIR).agg(
