@@ -1,4 +1,4 @@
-"""Gradient-boosted decision trees for small, bounded training sets (NumPy only)."""
+"""Gradient-boosted decision trees for training sets with few different rows (NumPy only)."""
 
 from __future__ import annotations
 
@@ -41,17 +41,25 @@ class BoostedTrees:
     def __init__(self, rounds: int = 40, depth: int = 3, rate: float = 0.3):
         self.rounds, self.depth, self.rate = rounds, depth, rate
 
-    def fit(self, x: np.ndarray, y: np.ndarray) -> BoostedTrees:
-        self.edges = [np.unique(np.quantile(column, np.linspace(0, 1, BINS + 1)[1:-1])) for column in x.T]
-        self.start = float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
+    def fit(self, x: np.ndarray, y: np.ndarray, count: np.ndarray | None = None) -> BoostedTrees:
+        """Learn from the rows of ``x`` with labels ``y``, each standing for ``count`` equal ones (1 by default)."""
+        n = np.ones(len(y)) if count is None else count.astype(float)
+        self.edges = [self._quantiles(column, n) for column in x.T]
+        self.start = float(np.log(((n * y).sum() + 1) / ((n * (1 - y)).sum() + 1)))
         self.trees: list[list[tuple]] = []
         binned, score = self._binned(x), np.full(len(y), self.start)
         for _ in range(self.rounds):
             p = 1 / (1 + np.exp(-score))
-            self.trees.append(_grow(binned, y - p, p * (1 - p), self.depth))
+            self.trees.append(_grow(binned, n * (y - p), n * p * (1 - p), self.depth))
             score += self.rate * self._leaves(self.trees[-1], binned)
         return self
 
+    @staticmethod
+    def _quantiles(column: np.ndarray, n: np.ndarray) -> np.ndarray:
+        order = np.argsort(column, kind="stable")
+        below = np.cumsum(n[order])
+        return np.unique(column[order][np.searchsorted(below, below[-1] * np.arange(1, BINS) / BINS)])
+
     def _binned(self, x: np.ndarray) -> np.ndarray:
         return np.stack([np.searchsorted(e, c, "left") for e, c in zip(self.edges, x.T)], axis=1)
 

@@ -14,7 +14,6 @@ import re
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +23,7 @@ from kalaplan.llm.storage import map_texts, stored
 from kalaplan.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE = 20_000  # labelled candidates the trees learn from, at most
+LONG = 40  # longer spans, and larger counts in them, look alike to the trees
 PRECISION = 0.98  # wanted share of right spans among the added ones, on held-out candidates
 
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -111,7 +110,8 @@ def features(text: str, kind: int, start: int, end: int) -> list[float]:
     digits = "".join(DIGIT.findall(span))
     groups = re.findall(r"[0-9]+", span)
     side = lambda c: 0 if not c or c.isspace() else 1 if c.isalpha() else 2 if c.isdigit() else 3
-    return [kind, len(span), len(digits), len(groups), max(map(len, groups), default=0), int(digits[:1] or -1),
+    sizes = (len(span), len(digits), len(groups), max(map(len, groups), default=0))
+    return [kind, *(min(n, LONG) for n in sizes), int(digits[:1] or -1),
             checked(kind, span), span.startswith("+"), "(" in span, " " in span, "-" in span, "." in span,
             side(text[start - 1:start]), side(text[end:end + 1]),
             bool(HINTS.search(text[max(0, start - 30):start]))]
@@ -154,20 +154,25 @@ def plain_rule(x: np.ndarray) -> np.ndarray:
 class Selector:
     """Boosted trees with a threshold per kind; a plain rule where there is too little to learn from."""
 
-    def __init__(self, labelled: np.ndarray):
+    def __init__(self, labelled: np.ndarray, count: np.ndarray):
+        """``labelled`` has rows (label, features...), each standing for ``count`` equal candidates.
+
+        A fourth of the candidates is held out; of rows for fewer than four, every fourth or so."""
         self.trees, self.least = None, np.full(len(KINDS), np.inf)
-        y, x = labelled[:, 0], labelled[:, 4:]
-        held = np.arange(len(y)) % 4 == 0
-        if min((y[~held] == 1).sum(), (y[~held] == 0).sum()) < 20:
+        y, x = labelled[:, 0], labelled[:, 1:]
+        held_out = (count + np.arange(len(count)) % 4) // 4
+        learnt = count - held_out
+        if min(learnt[y == 1].sum(), learnt[y == 0].sum()) < 20:
             return
-        self.trees = BoostedTrees().fit(x[~held], y[~held])
+        self.trees = BoostedTrees().fit(x[learnt > 0], y[learnt > 0], learnt[learnt > 0])
+        held = held_out > 0
         score = self.trees.predict(x[held])
         for kind in range(len(KINDS)):
             own = x[held][:, 0] == kind
             order = np.argsort(-score[own], kind="stable")
-            s, right = score[own][order], y[held][own][order]
+            s, right, n = score[own][order], y[held][own][order], held_out[held][own][order]
             last = np.r_[s[1:] != s[:-1], True] if len(s) else np.zeros(0, bool)
-            good = last & (np.cumsum(right) >= PRECISION * np.arange(1, len(s) + 1)) & (s >= 0.5)
+            good = last & (np.cumsum(n * right) >= PRECISION * np.cumsum(n)) & (s >= 0.5)
             if good.any():
                 self.least[kind] = s[good].min()
 
@@ -193,30 +198,39 @@ class Selector:
         return [{"kind": KINDS[k], "start": s, "end": e, "certain": c} for k, s, e, c in sorted(spans)]
 
 
-def personal_data(docs: DataFrame, keep: list[str] | None = None, sample: int = SAMPLE) -> DataFrame:
+def labelled_counts(found: DataFrame) -> DataFrame:
+    """How many labelled candidates of all texts are alike, as (``candidate``, ``n``).
+
+    A candidate is packed as (label, features...). There are few different ones however many
+    texts there are, because features only tell formats apart."""
+    def count(frames):
+        for frame in frames:
+            rows = np.concatenate([unpack(b) for b in frame["proposed"]])
+            rows = rows[rows[:, 0] >= 0]
+            alike, n = np.unique(np.column_stack([rows[:, 0], rows[:, 4:]]), axis=0, return_counts=True)
+            yield pd.DataFrame({"candidate": [r.tobytes() for r in alike], "n": n})
+
+    return (found.where(F.length("proposed") > 0).select("proposed").mapInPandas(count, "candidate binary, n long")
+                 .groupBy("candidate").agg(F.sum("n").alias("n")))
+
+
+def personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every document with its ``spans`` of personal data, by kind and start.
 
     Starts and ends count code points, the end is exclusive; ``certain`` marks
     matches of the fixed patterns. The kept columns (all by default) come back in
-    ``row``. The trees learn from at most ``sample`` labelled candidates, chosen
-    by hash from all documents, and leave the choice to a plain rule of format and check
-    when there are only a few; everything else looks at every text in full. Null
-    and empty texts have no spans; an empty table gives an empty result."""
+    ``row``. The trees learn from the labelled candidates of all documents, counted by
+    their features, and leave the choice to a plain rule of format and check when there
+    are only a few. Null and empty texts have no spans; an empty table gives an empty result."""
     def make():
         return lambda texts: list(zip(*map(candidates, texts)))
 
     found = stored(map_texts(docs, make, [T.StructField("sure", T.BinaryType()),
                                           T.StructField("proposed", T.BinaryType())], keep), "candidates")
 
-    def labelled(frames):
-        for frame in frames:
-            rows = [r for b in frame["proposed"] for r in unpack(b) if r[0] >= 0]
-            yield pd.DataFrame({"key": [xxhash.xxh64_intdigest(r.tobytes()) >> 1 for r in rows],
-                                "candidate": [r.tobytes() for r in rows]})
-
-    chosen = found.where(F.length("proposed") > 0).select("proposed").mapInPandas(
-        labelled, "key long, candidate binary").orderBy("key", "candidate").limit(sample).collect()
-    selector = Selector(unpack(b"".join(bytes(r["candidate"]) for r in chosen)))
+    counts = sorted((bytes(r["candidate"]), r["n"]) for r in labelled_counts(found).collect())
+    selector = Selector(np.frombuffer(b"".join(c for c, _ in counts)).reshape(-1, WIDTH - 3),
+                        np.array([n for _, n in counts], np.int64))
     ship_package(docs.sparkSession)
 
     @F.pandas_udf(T.ArrayType(SPAN))

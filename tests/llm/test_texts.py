@@ -10,10 +10,13 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from kalaplan.llm import bpe, contamination, html, jobs, language_model, personal_data
+from kalaplan.llm.boosting import BoostedTrees
+from kalaplan.llm.storage import map_texts
 
 from llm.conftest import prose
 
@@ -185,6 +188,24 @@ def test_few_texts_are_searched_like_many(spark):
     assert spans == {0: [("card", 23, 39), ("phone", 5, 22)], 1: [], 2: [("ip", 0, 5007)]}
 
 
+def test_selector_learns_from_all_candidates(spark):
+    # made-up addresses and numbers: two candidates a text, more of them than a small sample would hold
+    docs = spark.range(15_000).selectExpr("id doc_id", "concat('write to u', id, '@example.com from 10.0.0.', id % 256) text")
+    found = map_texts(docs, lambda: lambda texts: list(zip(*map(personal_data.candidates, texts))), [
+        T.StructField("sure", T.BinaryType()), T.StructField("proposed", T.BinaryType())])
+    rows = [(np.frombuffer(r.candidate), r.n) for r in personal_data.labelled_counts(found).collect()]
+    assert sum(n for x, n in rows if x[0] == 1) == 30_000
+    assert len(rows) < 500
+
+
+def test_counted_rows_teach_like_repeated_ones():
+    rng = np.random.default_rng(1)
+    x, n = rng.integers(0, 9, (60, 3)).astype(float), rng.integers(1, 9, 60)
+    y = (x[:, 0] + x[:, 1] > 8).astype(float)
+    counted = BoostedTrees().fit(x, y, n).predict(x)
+    assert np.allclose(counted, BoostedTrees().fit(x.repeat(n, axis=0), y.repeat(n)).predict(x))
+
+
 def test_trained_selector_finds_joined_numbers(spark, data_dir):
     # A phone number directly followed by a card number, both made up, matches neither pattern.
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.1", "documents.parquet")).select("doc_id", "text")
