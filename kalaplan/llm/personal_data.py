@@ -24,7 +24,7 @@ from kalaplan.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
 LONG = 40  # longer spans, and larger counts in them, look alike to the trees
-PRECISION = 0.98  # wanted share of right spans among the added ones, on held-out candidates
+PRECISION = 0.98  # wanted share of right spans among the added ones, on candidates the trees have not learnt from
 
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -157,20 +157,20 @@ class Selector:
     def __init__(self, labelled: np.ndarray, count: np.ndarray):
         """``labelled`` has rows (label, features...), each standing for ``count`` equal candidates.
 
-        A fourth of the candidates is held out; of rows for fewer than four, every fourth or so."""
+        The trees learn from all candidates. So do the thresholds: each fourth of the candidates is
+        scored by trees that have learnt from the other three."""
         self.trees, self.least = None, np.full(len(KINDS), np.inf)
         y, x = labelled[:, 0], labelled[:, 1:]
-        held_out = (count + np.arange(len(count)) % 4) // 4
-        learnt = count - held_out
-        if min(learnt[y == 1].sum(), learnt[y == 0].sum()) < 20:
+        fourths = [(count + (np.arange(len(count)) + k) % 4) // 4 for k in range(4)]  # they add up to the count
+        if min((count - f)[y == label].sum() for f in fourths for label in (0, 1)) < 20:
             return
-        self.trees = BoostedTrees().fit(x[learnt > 0], y[learnt > 0], learnt[learnt > 0])
-        held = held_out > 0
-        score = self.trees.predict(x[held])
+        self.trees = BoostedTrees().fit(x, y, count)
+        score = np.concatenate([BoostedTrees().fit(x, y, count - f).predict(x) for f in fourths])
+        kinds, labels, scored = np.tile(x[:, 0], 4), np.tile(y, 4), np.concatenate(fourths)
         for kind in range(len(KINDS)):
-            own = x[held][:, 0] == kind
+            own = (kinds == kind) & (scored > 0)
             order = np.argsort(-score[own], kind="stable")
-            s, right, n = score[own][order], y[held][own][order], held_out[held][own][order]
+            s, right, n = score[own][order], labels[own][order], scored[own][order]
             last = np.r_[s[1:] != s[:-1], True] if len(s) else np.zeros(0, bool)
             good = last & (np.cumsum(n * right) >= PRECISION * np.cumsum(n)) & (s >= 0.5)
             if good.any():

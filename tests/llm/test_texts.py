@@ -198,6 +198,25 @@ def test_selector_learns_from_all_candidates(spark):
     assert len(rows) < 500
 
 
+def test_thresholds_and_trees_use_every_candidate(monkeypatch):
+    learnt = []
+
+    class Trees(BoostedTrees):
+        def fit(self, x, y, count):
+            learnt.append(count)
+            return super().fit(x, y, count)
+
+    monkeypatch.setattr(personal_data, "BoostedTrees", Trees)
+    n = np.array([1, 2, 3, 4, 5, 50, 1, 1, 2, 70])
+    rows = np.zeros((len(n), personal_data.WIDTH - 3))
+    rows[:, 0] = rows[:, 2] = np.arange(len(n)) >= 5
+    selector = personal_data.Selector(np.repeat(rows, 5, axis=0), np.repeat(n, 5))
+    whole, *parts = learnt
+    assert (whole == np.repeat(n, 5)).all()
+    assert (sum(whole - part for part in parts) == whole).all()
+    assert 0.5 <= selector.least[0] < 1
+
+
 def test_counted_rows_teach_like_repeated_ones():
     rng = np.random.default_rng(1)
     x, n = rng.integers(0, 9, (60, 3)).astype(float), rng.integers(1, 9, 60)
